@@ -21,10 +21,6 @@ from gridmarket.sources.tables import read_table
 REGIONAL_TABLES = ("dispatch_price", "dispatch_region_sum")
 
 
-def _regions_array():
-    return F.array(*[F.lit(r) for r in TARGET_REGIONS])
-
-
 # ---------------------------------------------------------------- transforms
 
 def missing_target_intervals(df: DataFrame, table_name: str) -> DataFrame:
@@ -148,11 +144,14 @@ def region_code_audit(spark: SparkSession, root: str) -> DataFrame:
     return _both(spark, root, region_code_counts)
 
 
-# Used by other modules: the latest version of each key as a plain series.
-def latest_series(df: DataFrame, measure: str) -> DataFrame:
-    """(SETTLEMENTDATE, REGIONID, measure): latest normal version of the target regions."""
-    rows = df.where(F.col("SETTLEMENTDATE").isNotNull() & (F.col("INTERVENTION") == 0)
-                    & F.col("REGIONID").isin(*TARGET_REGIONS))
+def latest_series(df: DataFrame, measure: str, regions=TARGET_REGIONS) -> DataFrame:
+    """(SETTLEMENTDATE, REGIONID, measure): the latest normal version per interval and region.
+
+    ``regions`` limits the series to exact region codes; ``None`` keeps all.
+    """
+    rows = df.where(F.col("SETTLEMENTDATE").isNotNull() & (F.col("INTERVENTION") == 0))
+    if regions is not None:
+        rows = rows.where(F.col("REGIONID").isin(*regions))
     return latest_per_key(rows, ["SETTLEMENTDATE", "REGIONID"], ["LASTCHANGED", "SOURCE_FILE", measure]) \
         .select("SETTLEMENTDATE", "REGIONID", measure)
 

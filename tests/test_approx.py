@@ -28,3 +28,18 @@ def test_rank_error_within_one_percent(spark, root_name, job, table, measure, ou
         assert (vs == q).any()
         assert (vs < q).sum() <= (rec.p + 0.01) * n
         assert (vs <= q).sum() >= (rec.p - 0.01) * n
+
+
+@pytest.mark.parametrize("root_name", ["sf0.01", "odd"])
+def test_distinct_units_within_five_percent(spark, root_name):
+    from gridmarket.plans import units as u
+    root = os.path.join(os.environ["TEST_DATA_DIR"], root_name)
+    exact = duckdb_rows(root, f"""SELECT REGIONID, CAST(SETTLEMENTDATE - INTERVAL 5 MINUTE AS DATE) AS trading_date,
+        count(DISTINCT DUID) AS n FROM {u._V} v WHERE SCADAVALUE IS NOT NULL GROUP BY 1, 2""")
+    got = u.distinct_units_approx(spark, root).toPandas()
+    assert len(got) == len(exact)
+    merged = got.merge(exact.assign(trading_date=exact.trading_date.dt.date), on=["REGIONID", "trading_date"])
+    assert len(merged) == len(exact)
+    small = merged.n < 20
+    assert (merged.n_units[small] == merged.n[small]).all()
+    assert ((merged.n_units - merged.n).abs() <= 0.05 * merged.n).all()

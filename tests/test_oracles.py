@@ -6,6 +6,7 @@ import pytest
 
 from gridmarket.plans import prices as p
 from gridmarket.plans import quality as q
+from gridmarket.plans import units as u
 from tests.oracle import assert_matches_sql
 
 CASES = [
@@ -30,6 +31,24 @@ CASES = [
     ("price_demand_changes", p.price_demand_changes, p.PRICE_DEMAND_CHANGES_SQL),
     ("peak_demand_daily", p.peak_demand_daily, p.PEAK_DEMAND_DAILY_SQL),
     ("regional_market_value", p.regional_market_value, p.REGIONAL_MARKET_VALUE_SQL),
+    ("scada_latest_version", u.scada_latest_version, u.SCADA_LATEST_VERSION_SQL),
+    ("late_scada_summary", u.late_scada_summary, u.LATE_SCADA_SUMMARY_SQL),
+    ("scada_orphan_readings", u.scada_orphan_readings, u.SCADA_ORPHAN_READINGS_SQL),
+    ("unit_activity_span", u.unit_activity_span, u.UNIT_ACTIVITY_SPAN_SQL),
+    ("unit_outage_episodes", u.unit_outage_episodes, u.UNIT_OUTAGE_EPISODES_SQL),
+    ("unit_energy_daily", u.unit_energy_daily, u.UNIT_ENERGY_DAILY_SQL),
+    ("unit_ramp_max", u.unit_ramp_max, u.UNIT_RAMP_MAX_SQL),
+    ("scada_capacity_breaches", u.scada_capacity_breaches, u.SCADA_CAPACITY_BREACHES_SQL),
+    ("scada_registry_asof", u.scada_registry_asof, u.SCADA_REGISTRY_ASOF_SQL),
+    ("region_generation_hourly", u.region_generation_hourly, u.REGION_GENERATION_HOURLY_SQL),
+    ("fuel_mix_daily", u.fuel_mix_daily, u.FUEL_MIX_DAILY_SQL),
+    ("unit_capacity_factor", u.unit_capacity_factor, u.UNIT_CAPACITY_FACTOR_SQL),
+    ("participant_energy_monthly", u.participant_energy_monthly, u.PARTICIPANT_ENERGY_MONTHLY_SQL),
+    ("generation_vs_demand", u.generation_vs_demand, u.GENERATION_VS_DEMAND_SQL),
+    ("residual_demand", u.residual_demand, u.RESIDUAL_DEMAND_SQL),
+    ("battery_cycles_daily", u.battery_cycles_daily, u.BATTERY_CYCLES_DAILY_SQL),
+    ("unit_market_value_daily", u.unit_market_value_daily, u.UNIT_MARKET_VALUE_DAILY_SQL),
+    ("unit_registry_current", u.unit_registry_current, u.UNIT_REGISTRY_CURRENT_SQL),
 ]
 
 
