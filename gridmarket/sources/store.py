@@ -30,24 +30,32 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
 
 
-def read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The store's rows (``month`` included), or an empty table before the first merge."""
-    full = T.StructType(list(schema.fields) + [T.StructField("month", T.DateType())])
+def read_store(spark: SparkSession, path: str, schema: T.StructType, partitioned: bool = True) -> DataFrame:
+    """The store's rows (``month`` included when partitioned), or an empty table before the first merge."""
+    extra = [T.StructField("month", T.DateType())] if partitioned else []
+    full = T.StructType(list(schema.fields) + extra)
     if not path_exists(spark, path):
         return spark.createDataFrame([], full)
     return spark.read.schema(full).parquet(path)
 
 
-def merge_batch(batch: DataFrame, path: str, keys: Sequence[str], reduce, month_col: str,
+def merge_batch(batch: DataFrame, path: str, keys: Sequence[str], reduce, month_col: str | None,
                 schema: T.StructType) -> None:
     """Merge ``batch`` (already in store columns) into the store at ``path``.
 
     ``reduce(df)`` must return one row per key in store columns; it is applied
     to the batch and to the union of the batch with the touched store months.
+    With ``month_col=None`` the store is one unpartitioned table, for stores
+    whose size is bounded by their number of keys, such as one row per unit.
     """
     spark = batch.sparkSession
     checkpoint_root(spark)
     cols = [f.name for f in schema.fields]
+    if month_col is None:
+        old = read_store(spark, path, schema, partitioned=False)
+        merged = reduce(old.select(*cols).unionByName(reduce(batch.select(*cols)).select(*cols)))
+        merged.checkpoint(eager=True).write.mode("overwrite").parquet(path)
+        return
     new = reduce(batch.select(*cols)).withColumn("month", F.trunc(F.to_date(F.col(month_col)), "month"))
     touched = new.select("month").distinct()
     old = read_store(spark, path, schema).join(touched, "month", "left_semi")
