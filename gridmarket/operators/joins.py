@@ -42,24 +42,36 @@ def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
 
 def lookup_join(large: DataFrame, small: DataFrame, left_keys: Sequence[str], right_keys: Sequence[str],
                 how: str = "inner", extra: Column | None = None, salt_by: Sequence[str] | None = None,
-                max_rows: int = MAX_BROADCAST_ROWS, salts: int = JOIN_SALTS) -> DataFrame:
-    """Join a large table to a lookup table of checked size.
-
-    The lookup side is broadcast only when it has at most ``max_rows`` rows.
-    Otherwise both sides are shuffled on the keys; with ``salt_by`` each large
-    row also gets one of ``salts`` buckets from a hash of those columns and
-    the lookup rows are replicated to every bucket, so a key holding a large
-    share of the rows is spread over ``salts`` tasks instead of one.
+                max_rows: int = MAX_BROADCAST_ROWS, salts: int = JOIN_SALTS,
+                size_check: str = "count") -> DataFrame:
+    """Join a large table to a lookup table whose size is checked before broadcasting.
+
+    ``size_check="count"`` suits lookup tables that are cheap to produce, such
+    as a scanned registry: their rows are counted (at most ``max_rows + 1``)
+    and the table is broadcast only under the bound. Otherwise both sides are
+    shuffled on the keys; with ``salt_by`` each large row also gets one of
+    ``salts`` buckets from a hash of those columns and the lookup rows are
+    replicated to every bucket, so a key holding a large share of the rows
+    is spread over ``salts`` tasks instead of one.
+
+    ``size_check="adaptive"`` suits lookup tables derived by an expensive
+    plan (counting would run that plan twice): the join is planned as a
+    shuffle join and adaptive execution measures the lookup side's real
+    shuffle size at run time, switches to a broadcast only under its
+    threshold, and otherwise splits skewed partitions of the large side.
 
     Column names of the two sides must be distinct.
     """
     cond = [F.col(lk) == F.col(rk) for lk, rk in zip(left_keys, right_keys)]
-    if fits_broadcast(small, max_rows):
-        small = F.broadcast(small)
-    elif salt_by:
-        large = large.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in salt_by]), F.lit(salts)))
-        small = small.withColumn("_salt_r", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-        cond.append(F.col("_salt") == F.col("_salt_r"))
+    if size_check == "count":
+        if fits_broadcast(small, max_rows):
+            small = F.broadcast(small)
+        elif salt_by:
+            large = large.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in salt_by]), F.lit(salts)))
+            small = small.withColumn("_salt_r", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+            cond.append(F.col("_salt") == F.col("_salt_r"))
+    elif size_check != "adaptive":
+        raise ValueError("size_check must be 'count' or 'adaptive'")
     joined_cond = cond[0]
     for c in cond[1:]:
         joined_cond = joined_cond & c

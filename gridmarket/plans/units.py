@@ -82,7 +82,7 @@ def scada_orphan_readings(spark: SparkSession, root: str) -> DataFrame:
         F.sum("_n").cast("bigint").alias("n_rows"), F.min("SETTLEMENTDATE").alias("first_seen"),
         F.max("SETTLEMENTDATE").alias("last_seen"))
     known = registry(spark, root).select(F.col("DUID").alias("_known")).distinct()
-    out = lookup_join(orphans, known, ["DUID"], ["_known"], how="left")
+    out = lookup_join(orphans, known, ["DUID"], ["_known"], how="left", size_check="adaptive")
     return out.select("DUID", "n_rows", "first_seen", "last_seen",
                       F.when(F.col("_known").isNull(), F.lit("unregistered"))
                       .otherwise(F.lit("outside_validity")).alias("reason"))

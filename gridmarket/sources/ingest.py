@@ -31,6 +31,10 @@ log = logging.getLogger(__name__)
 
 MANIFEST = "_manifest"
 
+# Lines of one file written by one task: small files stay in one task (one
+# output file per partition), a very large file is split across tasks.
+LINES_PER_WRITE_TASK = 1_000_000
+
 
 def table_dir(state_dir: str, name: str) -> str:
     return f"{state_dir.rstrip('/')}/{name}"
@@ -47,6 +51,7 @@ def write_typed_tables(batch: ReportBatch, out_dir: str) -> None:
     """Write the typed rows of the batch's valid files, replacing only their partitions."""
     for name, t in REPORT_TABLES.items():
         rows = batch.table_rows(name).withColumn("month", month_start(F.col(t.time_column)))
+        rows = rows.repartition("month", "SOURCE_FILE", F.floor(F.col("LINE_NO") / F.lit(LINES_PER_WRITE_TASK)))
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("month", "SOURCE_FILE").parquet(table_dir(out_dir, name)))
 
@@ -93,7 +98,7 @@ def ingest_new_reports(lines: DataFrame, state_dir: str, stop_before_commit: boo
     """
     spark = lines.sparkSession
     handled = read_manifest(spark, state_dir).select(F.col("SOURCE_FILE").alias("_done"))
-    new_lines = lookup_join(lines, handled, ["SOURCE_FILE"], ["_done"], how="left_anti", salt_by=["LINE_NO"])
+    new_lines = lookup_join(lines, handled, ["SOURCE_FILE"], ["_done"], how="left_anti", size_check="adaptive")
     batch = ReportBatch(new_lines)
     data = batch.data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -115,4 +120,4 @@ def read_ingested_table(spark: SparkSession, state_dir: str, name: str) -> DataF
     if not _path_exists(spark, path):
         return spark.createDataFrame([], schema)
     rows = spark.read.schema(schema).parquet(path)
-    return lookup_join(rows, loaded, ["SOURCE_FILE"], ["_loaded"], how="left_semi", salt_by=["LINE_NO"])
+    return lookup_join(rows, loaded, ["SOURCE_FILE"], ["_loaded"], how="left_semi", size_check="adaptive")

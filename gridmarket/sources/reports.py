@@ -10,11 +10,12 @@ depends on row order: a split of a file may land in any task.
    many tasks.
 2. Each ``I`` record yields the position of every known column in its layout.
    ``D`` records are joined to their ``I`` record on (file, group, table,
-   version); that side is a lookup table, broadcast after a size check and
-   otherwise salted by line number.
+   version); that side is a lookup table that adaptive execution broadcasts
+   when its measured size is small, and otherwise joins with skewed
+   partitions split.
 3. Each data record's known fields are picked by name and parsed strictly.
 4. Per-file verdicts are aggregated per file (partially, on the map side) and
-   attached to the data records by a size-checked lookup join.
+   attached to the data records by the same kind of lookup join.
 """
 
 from __future__ import annotations
@@ -160,7 +161,8 @@ class ReportBatch:
         d = self.records.where(F.col("tag") == "D").select(
             "SOURCE_FILE", "LINE_NO", "LINE", "rec_group", "rec_table", "rec_version", "_rest")
         joined = lookup_join(d, self.headers, ["SOURCE_FILE", "rec_group", "rec_table", "rec_version"],
-                             ["_h_file", "_h_group", "_h_table", "_h_version"], how="left", salt_by=["LINE_NO"])
+                             ["_h_file", "_h_group", "_h_table", "_h_version"], how="left",
+                             size_check="adaptive")
         has_header = F.col("_h_file").isNotNull()
         texts = {c: empty_to_null(F.when(F.col(f"_pos_{c}") > 0,
                                          F.try_element_at("_rest", F.col(f"_pos_{c}"))))
@@ -188,7 +190,7 @@ class ReportBatch:
             F.count(F.when(~F.col("has_header"), F.lit(1))).alias("orphan_records"),
             F.count(F.when(F.col("bad"), F.lit(1))).alias("bad_records"),
             F.count(F.when(self._known_table(), F.lit(1))).alias("_known_records"))
-        j = lookup_join(lines, recs, ["SOURCE_FILE"], ["_d_file"], how="left")
+        j = lookup_join(lines, recs, ["SOURCE_FILE"], ["_d_file"], how="left", size_check="adaptive")
         trailer_count = F.when(F.col("_last.t"), F.col("_last.n"))
         orphans = F.coalesce(F.col("orphan_records"), F.lit(0)).cast("bigint")
         bad = F.coalesce(F.col("bad_records"), F.lit(0)).cast("bigint")
@@ -228,7 +230,7 @@ class ReportBatch:
         t = REPORT_TABLES[name]
         d = self.data.where((F.col("rec_group") == t.group) & (F.col("rec_table") == t.table))
         kept = lookup_join(d, self.valid_files, ["SOURCE_FILE"], ["_v_file"], how="left_semi",
-                           salt_by=["LINE_NO"])
+                           size_check="adaptive")
         return kept.select("SOURCE_FILE", "LINE_NO", *t.columns)
 
     @cached_property
