@@ -8,12 +8,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are planned for: adaptive execution re-plans joins and
-# coalesces small shuffle partitions, and skewed sort-merge joins are split.
+# coalesces small shuffle partitions, skewed sort-merge joins are split,
+# partitioned writes replace only the partitions they write, and streaming
+# state lives in RocksDB so it can grow beyond executor memory.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
