@@ -30,14 +30,17 @@ def trailing_window(df: DataFrame, keys: Sequence[str], time_col: str, minutes:
     length_us = int(minutes) * MICROS_PER_MINUTE
     block_us = int(block_minutes) * MICROS_PER_MINUTE
     us = epoch_micros(F.col(time_col))
-    own = df.withColumn("_block", floor_to(F.col(time_col), block_minutes)).withColumn("_own", F.lit(True))
-    # A row at s lies in the windows of stamps in [s, s + L); copy it to the
-    # next block when that range reaches past the end of its own block.
-    reaches_next = floor_to(from_epoch_micros(us + F.lit(length_us - 1)), block_minutes) != F.col("_block")
-    context = own.where(reaches_next) \
-        .withColumn("_block", from_epoch_micros(epoch_micros(F.col("_block")) + F.lit(block_us))) \
-        .withColumn("_own", F.lit(False))
-    both = own.unionByName(context).withColumn("_us", us)
+    block = floor_to(F.col(time_col), block_minutes)
+    # A row at s lies in the windows of stamps in [s, s + L); it is also sent
+    # to the next block, as context, when that range reaches past its own.
+    reaches_next = floor_to(from_epoch_micros(us + F.lit(length_us - 1)), block_minutes) != block
+    own = F.struct(block.alias("b"), F.lit(True).alias("own"))
+    context = F.struct(from_epoch_micros(epoch_micros(block) + F.lit(block_us)).alias("b"),
+                       F.lit(False).alias("own"))
+    copies = F.when(reaches_next, F.array(own, context)).otherwise(F.array(own))
+    both = df.withColumn("_copy", F.explode(copies)) \
+        .withColumn("_block", F.col("_copy.b")).withColumn("_own", F.col("_copy.own")) \
+        .drop("_copy").withColumn("_us", us)
     w = Window.partitionBy(*keys, "_block").orderBy("_us").rangeBetween(-(length_us - 1), 0)
     out = both
     for name, expr in aggs.items():
