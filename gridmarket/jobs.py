@@ -43,6 +43,8 @@ JOBS = {
     "price_demand_changes": prices.price_demand_changes,
     "peak_demand_daily": prices.peak_demand_daily,
     "regional_market_value": prices.regional_market_value,
+    "price_volatility_daily": prices.price_volatility_daily,
+    "interconnector_flow_daily": prices.interconnector_flow_daily,
     # unit telemetry and registry
     "scada_latest_version": units.scada_latest_version,
     "late_scada_summary": units.late_scada_summary,
@@ -87,4 +89,5 @@ JOBS = {
     "demand_forecast": models.demand_forecast,
     "price_forecast": models.price_forecast,
     "daily_profile_clusters": models.daily_profile_clusters,
+    "demand_forecast_accuracy": models.demand_forecast_accuracy,
 }

@@ -247,6 +247,39 @@ def regional_market_value(spark: SparkSession, root: str) -> DataFrame:
         F.sum(energy * F.col("RRP")).alias("value"))
 
 
+def price_volatility_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily spread of normal prices per region: standard deviation and interquartile range.
+
+    Price rows as in ``daily_price_summary`` (repeats and revisions count);
+    only non-null prices count. The quartiles are exact and interpolated,
+    computed per (region, day) group, which holds at most a day of rows.
+    """
+    rows = price_rows(spark, root).where(F.col("RRP").isNotNull()) \
+        .withColumn("trading_date", trading_date("SETTLEMENTDATE"))
+    keys = ["REGIONID", "trading_date"]
+    stats = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"), F.stddev_samp("RRP").alias("stddev_rrp"))
+    q = exact_percentiles(rows, keys, "RRP", (0.25, 0.75), "_q")
+    iqr = q.groupBy(*keys).agg((F.max(F.when(F.col("p") == 0.75, F.col("_q")))
+                                - F.max(F.when(F.col("p") == 0.25, F.col("_q")))).alias("iqr_rrp"))
+    return stats.join(iqr, keys).select("REGIONID", "trading_date", "n_rows", "stddev_rrp", "iqr_rrp")
+
+
+def interconnector_flow_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily energy exported and imported by each region from its net interchange.
+
+    Uses the latest normal version of each interval's regional summary;
+    NETINTERCHANGE is MW with exports positive. Nulls add nothing.
+    """
+    rows = read_table(spark, root, "dispatch_region_sum")
+    series = latest_series(rows, "NETINTERCHANGE")
+    ni = F.col("NETINTERCHANGE")
+    return series.groupBy("REGIONID", trading_date("SETTLEMENTDATE").alias("trading_date")).agg(
+        F.sum(F.greatest(ni, F.lit(0.0)) * F.lit(INTERVAL_HOURS)).alias("export_mwh"),
+        F.sum(F.greatest(-ni, F.lit(0.0)) * F.lit(INTERVAL_HOURS)).alias("import_mwh"),
+        F.sum(ni * F.lit(INTERVAL_HOURS)).alias("net_export_mwh"),
+        F.count(ni).alias("n_intervals"))
+
+
 # -------------------------------------------------- reference SQL (DuckDB)
 
 _P = """(SELECT * FROM dispatch_price WHERE SETTLEMENTDATE IS NOT NULL
@@ -361,3 +394,18 @@ SELECT REGIONID, {_DATE} AS trading_date, count(*) AS n_intervals, sum(TOTALDEMA
        sum(TOTALDEMAND * 5.0 / 60 * RRP) AS value
 FROM {_PS} p JOIN {_DS} d USING (SETTLEMENTDATE, REGIONID)
 WHERE RRP IS NOT NULL AND TOTALDEMAND IS NOT NULL GROUP BY 1, 2"""
+
+PRICE_VOLATILITY_DAILY_SQL = f"""
+SELECT REGIONID, {_DATE} AS trading_date, count(*) AS n_rows, stddev_samp(RRP) AS stddev_rrp,
+       quantile_cont(RRP, 0.75) - quantile_cont(RRP, 0.25) AS iqr_rrp
+FROM {_P} WHERE RRP IS NOT NULL GROUP BY 1, 2"""
+
+INTERCONNECTOR_FLOW_DAILY_SQL = f"""
+SELECT REGIONID, {_DATE} AS trading_date, sum(greatest(NETINTERCHANGE, 0) * 5.0 / 60) AS export_mwh,
+       sum(greatest(-NETINTERCHANGE, 0) * 5.0 / 60) AS import_mwh, sum(NETINTERCHANGE * 5.0 / 60) AS net_export_mwh,
+       count(NETINTERCHANGE) AS n_intervals
+FROM (SELECT SETTLEMENTDATE, REGIONID, NETINTERCHANGE FROM (
+  SELECT *, row_number() OVER (PARTITION BY SETTLEMENTDATE, REGIONID
+                               ORDER BY LASTCHANGED DESC, SOURCE_FILE DESC, NETINTERCHANGE DESC NULLS LAST) AS rn
+  FROM dispatch_region_sum WHERE SETTLEMENTDATE IS NOT NULL AND INTERVENTION = 0
+    AND REGIONID IN ('NSW1', 'QLD1', 'VIC1', 'SA1', 'TAS1')) WHERE rn = 1) GROUP BY 1, 2"""

@@ -31,6 +31,8 @@ CASES = [
     ("price_demand_changes", p.price_demand_changes, p.PRICE_DEMAND_CHANGES_SQL),
     ("peak_demand_daily", p.peak_demand_daily, p.PEAK_DEMAND_DAILY_SQL),
     ("regional_market_value", p.regional_market_value, p.REGIONAL_MARKET_VALUE_SQL),
+    ("price_volatility_daily", p.price_volatility_daily, p.PRICE_VOLATILITY_DAILY_SQL),
+    ("interconnector_flow_daily", p.interconnector_flow_daily, p.INTERCONNECTOR_FLOW_DAILY_SQL),
     ("scada_latest_version", u.scada_latest_version, u.SCADA_LATEST_VERSION_SQL),
     ("late_scada_summary", u.late_scada_summary, u.LATE_SCADA_SUMMARY_SQL),
     ("scada_orphan_readings", u.scada_orphan_readings, u.SCADA_ORPHAN_READINGS_SQL),
