@@ -9,23 +9,34 @@ from pyspark.sql import functions as F
 
 
 def exact_percentiles(df: DataFrame, keys: Sequence[str], value_col: str, probs: Sequence[float],
-                      out_col: str) -> DataFrame:
+                      out_col: str, bucket_width: float = 1.0) -> DataFrame:
     """Linearly interpolated percentiles: the value at position p x (n - 1).
 
     Values are first counted per (key, value) with map-side combining, so
-    repeats travel once. A running count over the distinct values, sorted per
-    key with spilling, gives each value its rank range; the values at the
-    floor and ceiling of each target position are then picked by a filtered
-    aggregation. Nothing holds a group's values in memory at once.
-    Null values are ignored.
+    repeats travel once. Each value's rank range comes from two levels:
+
+    * within a (key, value bucket) of width ``bucket_width``, a running count
+      over the bucket's distinct values, sorted per bucket task;
+    * an offset per bucket, the count of all lower buckets of the key, from a
+      small per-bucket summary (one row per key and bucket).
+
+    So no task holds a whole group's values; the values at the floor and
+    ceiling of each target position are then picked by a filtered
+    aggregation. Null values are ignored.
     """
     keys = list(keys)
-    counts = df.where(F.col(value_col).isNotNull()).groupBy(*keys, value_col).agg(F.count(F.lit(1)).alias("_c"))
-    w_run = Window.partitionBy(*keys).orderBy(value_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    w_all = Window.partitionBy(*keys)
-    ranked = counts.withColumn("_hi", F.sum("_c").over(w_run)) \
-        .withColumn("_lo", F.col("_hi") - F.col("_c")) \
-        .withColumn("_n", F.sum("_c").over(w_all))
+    counts = df.where(F.col(value_col).isNotNull()).groupBy(*keys, value_col) \
+        .agg(F.count(F.lit(1)).alias("_c")) \
+        .withColumn("_b", F.floor(F.col(value_col) / F.lit(float(bucket_width))))
+    w_in = Window.partitionBy(*keys, "_b").orderBy(value_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = counts.withColumn("_hi_in", F.sum("_c").over(w_in))
+    buckets = counts.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bn"))
+    w_before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = buckets.withColumn("_off", F.coalesce(F.sum("_bn").over(w_before), F.lit(0))) \
+        .withColumn("_n", F.sum("_bn").over(Window.partitionBy(*keys))).drop("_bn")
+    ranked = within.join(buckets, [*keys, "_b"]) \
+        .withColumn("_hi", F.col("_off") + F.col("_hi_in")) \
+        .withColumn("_lo", F.col("_hi") - F.col("_c"))
     p_arr = F.array(*[F.lit(float(p)) for p in probs])
     targets = ranked.withColumn("p", F.explode(p_arr)) \
         .withColumn("_pos", F.col("p") * (F.col("_n") - 1)) \
