@@ -15,7 +15,6 @@ file never becomes visible.
 
 from __future__ import annotations
 
-import logging
 import time
 import uuid
 
@@ -27,8 +26,6 @@ from gridmarket.functions.time import month_start
 from gridmarket.operators.joins import lookup_join
 from gridmarket.sources.reports import REPORT_TABLES, ReportBatch, typed_table_schema
 
-log = logging.getLogger(__name__)
-
 MANIFEST = "_manifest"
 
 # Lines of one file written by one task: small files stay in one task (one

@@ -68,9 +68,6 @@ REPORT_TABLES = {
 KNOWN_COLUMNS = TIMESTAMP_COLUMNS + tuple(INTEGER_COLUMNS) + NUMBER_COLUMNS + TEXT_COLUMNS
 TYPED_COLUMNS = TIMESTAMP_COLUMNS + tuple(INTEGER_COLUMNS) + NUMBER_COLUMNS
 
-AUDIT_SCHEMA = "SOURCE_FILE string, copies bigint, n_lines bigint, trailer_count bigint, " \
-               "orphan_records bigint, bad_records bigint, valid boolean"
-
 STATUS_SCHEMA = T.StructType([
     T.StructField("SOURCE_FILE", T.StringType()),
     T.StructField("status", T.StringType()),

@@ -100,3 +100,18 @@ def test_incremental_runs_with_stops_equal_one_ingest(spark, sf001, scratch):
         inc = read_ingested_table(spark, state, name).toPandas()
         one = spark.read.parquet(table_dir(os.path.join(scratch, "once"), name)).toPandas()
         assert_same_rows(inc[one.columns.tolist()], one)
+
+
+def test_scan_of_ingested_table_prunes_months(spark, sf001, scratch):
+    from gridmarket.sources.tables import scan_table
+    from tests.test_dispatch import formatted_plan
+    out = os.path.join(scratch, "out")
+    r.report_ingest(spark, sf001, out_dir=out)
+    stored = spark.read.parquet(table_dir(out, "price"))
+    rows = scan_table(stored, "2025-01-01 00:00:00", "2025-01-07 00:00:00", ["SETTLEMENTDATE", "REGIONID", "RRP"],
+                      {"REGIONID": ["NSW1"]})
+    plan = formatted_plan(rows)
+    assert "PartitionFilters: [isnotnull(month" in plan and "2025-01-01" in plan
+    got = rows.toPandas()
+    assert len(got) > 0 and (got.REGIONID == "NSW1").all()
+    assert got.SETTLEMENTDATE.min() > pd.Timestamp("2025-01-01") and got.SETTLEMENTDATE.max() <= pd.Timestamp("2025-01-07")
