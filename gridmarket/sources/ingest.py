@@ -61,15 +61,27 @@ def ingest_reports(lines: DataFrame, out_dir: str) -> DataFrame:
     """
     spark = lines.sparkSession
     batch = ReportBatch(lines)
-    data = batch.data.persist(StorageLevel.MEMORY_AND_DISK)
+    data, audit = _persist(batch)
     try:
         write_typed_tables(batch, out_dir)
         _manifest_entries(batch).write.mode("overwrite").parquet(table_dir(out_dir, MANIFEST))
     finally:
+        audit.unpersist()
         data.unpersist()
     return read_manifest(spark, out_dir)
 
 
+def _persist(batch: ReportBatch):
+    """Keep the typed records and the per-file verdicts for the several writes of one run.
+
+    The verdicts (one row per file) are used by every table write; without
+    them persisted each write would parse the lines again.
+    """
+    data = batch.data.persist(StorageLevel.MEMORY_AND_DISK)
+    audit = batch.audit.persist(StorageLevel.MEMORY_AND_DISK)
+    return data, audit
+
+
 def _manifest_entries(batch: ReportBatch) -> DataFrame:
     return batch.status.withColumn("run_id", F.lit(uuid.uuid4().hex)).withColumn("run_seq", F.lit(time.time_ns()))
 
@@ -97,13 +109,14 @@ def ingest_new_reports(lines: DataFrame, state_dir: str, stop_before_commit: boo
     handled = read_manifest(spark, state_dir).select(F.col("SOURCE_FILE").alias("_done"))
     new_lines = lookup_join(lines, handled, ["SOURCE_FILE"], ["_done"], how="left_anti", size_check="adaptive")
     batch = ReportBatch(new_lines)
-    data = batch.data.persist(StorageLevel.MEMORY_AND_DISK)
+    data, audit = _persist(batch)
     try:
         write_typed_tables(batch, state_dir)
         if stop_before_commit:
             return read_manifest(spark, state_dir)
         _manifest_entries(batch).write.mode("append").parquet(table_dir(state_dir, MANIFEST))
     finally:
+        audit.unpersist()
         data.unpersist()
     return read_manifest(spark, state_dir)
 
