@@ -7,8 +7,9 @@ their written form exactly; anything else is a bad value, never a silent null.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # A comma that is followed by an even number of quotes up to the end of the
 # line lies outside any quoted field.
@@ -55,3 +56,22 @@ def parse_report_integer(text: Column, type_name: str) -> Column:
 
 def parse_report_number(text: Column) -> Column:
     return F.when(text.rlike(_NUMBER_TEXT), text.try_cast("double"))
+
+
+def parse_timestamp_column(df: DataFrame, name: str) -> DataFrame:
+    """Turn a ``YYYY/MM/DD HH:MM:SS`` text column into zone-less timestamps.
+
+    A column that already holds timestamps passes through unchanged; nulls
+    stay null. Text that is not a real time (wrong layout, hour 24, day 31 of
+    a 30-day month) fails the job with the offending value instead of
+    becoming null.
+    """
+    field = df.schema[name].dataType
+    if isinstance(field, (T.TimestampNTZType, T.TimestampType)):
+        return df.withColumn(name, F.col(name).cast("timestamp_ntz"))
+    text = F.col(name).cast("string")
+    parsed = parse_report_timestamp(text)
+    checked = F.when(text.isNull(), F.lit(None).cast("timestamp_ntz")).when(
+        parsed.isNull(), F.raise_error(F.concat(F.lit("unparseable timestamp: "), text)).cast("timestamp_ntz")
+    ).otherwise(parsed)
+    return df.withColumn(name, checked)

@@ -142,3 +142,16 @@ def test_results_do_not_depend_on_session_time_zone(spark, sf001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert results[0] == results[2] and results[1] == results[3]
+
+
+def test_parse_timestamp_column(spark):
+    from gridmarket.functions.report_fields import parse_timestamp_column
+    ok = spark.createDataFrame([("2025/01/01 00:05:00",), (None,)], "t string")
+    got = [r.t for r in parse_timestamp_column(ok, "t").collect()]
+    assert got == [dt.datetime(2025, 1, 1, 0, 5), None]
+    already = spark.createDataFrame([(dt.datetime(2025, 1, 1),)], "t timestamp_ntz")
+    assert parse_timestamp_column(already, "t").collect()[0].t == dt.datetime(2025, 1, 1)
+    for bad in ["2025/01/01 24:00:00", "2025/02/30 10:00:00", "1/1/2025"]:
+        df = spark.createDataFrame([(bad,)], "t string")
+        with pytest.raises(Exception, match="unparseable timestamp"):
+            parse_timestamp_column(df, "t").collect()
