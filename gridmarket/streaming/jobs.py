@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridmarket.config import SPIKE_THRESHOLD, TARGET_REGIONS
-from gridmarket.functions.time import hour_bucket
+from gridmarket.functions.time import epoch_micros, hour_bucket
 from gridmarket.operators.joins import attach_registry_version
 from gridmarket.plans.stores import SCADA_STORE, merge_scada
 from gridmarket.plans.units import hourly_region_energy
@@ -46,6 +46,16 @@ def _normal_target(df: DataFrame) -> DataFrame:
                     & (F.col("INTERVENTION") == 0))
 
 
+def _event_time(df: DataFrame, max_delay: str) -> DataFrame:
+    """Add a watermarked event time derived from the zone-less stamp.
+
+    Watermarks need a zoned timestamp; the stamp's microseconds from the
+    zone-less epoch give one without involving the session time zone.
+    """
+    return df.withColumn("_event", F.timestamp_micros(epoch_micros(F.col("SETTLEMENTDATE")))) \
+        .withWatermark("_event", max_delay)
+
+
 def _drain(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -54,17 +64,25 @@ def _drain(query) -> None:
 
 # ------------------------------------------------------- price-demand join
 
-def run_price_demand_join(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+def run_price_demand_join(spark: SparkSession, root: str, out_dir: str, max_delay: str | None = None) -> DataFrame:
     """Join live price and demand rows on (interval, region) as either side arrives.
 
     A stream-stream inner join keeps both sides in state and emits each pair
     once, however late its second row lands; the file sink commits each
-    micro-batch exactly once.
+    micro-batch exactly once. Exactness for any lateness means the state
+    grows with the regional tables. Given ``max_delay`` (for example
+    ``"2 days"``), both sides get a watermark on the interval stamp, which is
+    part of the join key, so state older than the delay is dropped, and so
+    are rows arriving later than that.
     """
     p = _normal_target(table_stream(spark, root, "dispatch_price")).select("SETTLEMENTDATE", "REGIONID", "RRP")
     d = _normal_target(table_stream(spark, root, "dispatch_region_sum")) \
         .select("SETTLEMENTDATE", "REGIONID", "TOTALDEMAND")
-    joined = p.join(d, ["SETTLEMENTDATE", "REGIONID"])
+    keys = ["SETTLEMENTDATE", "REGIONID"]
+    if max_delay:
+        p, d = _event_time(p, max_delay), _event_time(d, max_delay)
+        keys.append("_event")
+    joined = p.join(d, keys).select("SETTLEMENTDATE", "REGIONID", "RRP", "TOTALDEMAND")
     q = (joined.writeStream.format("parquet").outputMode("append")
          .option("path", f"{out_dir}/pairs").option("checkpointLocation", f"{out_dir}/_checkpoint")
          .trigger(availableNow=True).start())
@@ -94,15 +112,20 @@ def _reduce_alerts(df: DataFrame) -> DataFrame:
         F.col("_b.n_alert_rows").alias("n_alert_rows"))
 
 
-def run_price_alerts(spark: SparkSession, root: str, out_dir: str, threshold: float = SPIKE_THRESHOLD) -> DataFrame:
+def run_price_alerts(spark: SparkSession, root: str, out_dir: str, threshold: float = SPIKE_THRESHOLD,
+                     max_delay: str | None = None) -> DataFrame:
     """Raise one alert per (interval, region) when a live price reaches ``threshold``.
 
     Two queries share the source: deduplication by key emits each alert once
     (its state survives restarts), and a running aggregation keeps the
-    per-key maximum and count current in a keyed store.
+    per-key maximum and count current in a keyed store. With ``max_delay``
+    the deduplication state is bounded by a watermark on the interval stamp;
+    without it every alerted key is remembered.
     """
     rows = _normal_target(table_stream(spark, root, "dispatch_price")).where(F.col("RRP") >= F.lit(float(threshold)))
-    alerts = rows.dropDuplicates(["SETTLEMENTDATE", "REGIONID"]).select(
+    keyed = _event_time(rows, max_delay) if max_delay else rows
+    dedupe_keys = ["SETTLEMENTDATE", "REGIONID"] + (["_event"] if max_delay else [])
+    alerts = keyed.dropDuplicates(dedupe_keys).select(
         "SETTLEMENTDATE", "REGIONID", F.col("RRP").alias("first_rrp"), "LASTCHANGED", "SOURCE_FILE")
     q1 = (alerts.writeStream.format("parquet").outputMode("append").option("path", f"{out_dir}/alerts")
           .option("checkpointLocation", f"{out_dir}/_checkpoint_alerts").trigger(availableNow=True).start())

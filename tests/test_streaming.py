@@ -97,3 +97,14 @@ def test_report_ingest(spark, landed, scratch):
     got = run_twice(lambda o: s.run_report_ingest(spark, root, o), src, root, out)
     once = r.report_ingest(spark, src, out_dir=os.path.join(scratch, "once"))
     assert_same_rows(got.toPandas(), once.toPandas())
+
+
+def test_bounded_state_options_keep_rows_within_the_delay(spark, landed, scratch):
+    src, root = landed
+    land(src, root, 0)
+    land(src, root, 1)
+    exact = s.run_price_demand_join(spark, root, os.path.join(scratch, "a")).count()
+    bounded = s.run_price_demand_join(spark, root, os.path.join(scratch, "b"), max_delay="3650 days").count()
+    assert exact == bounded > 0
+    alerts = s.run_price_alerts(spark, root, os.path.join(scratch, "c"), max_delay="3650 days")
+    assert alerts.count() == s.run_price_alerts(spark, root, os.path.join(scratch, "d")).count()
