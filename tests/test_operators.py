@@ -155,3 +155,35 @@ def test_parse_timestamp_column(spark):
         df = spark.createDataFrame([(bad,)], "t string")
         with pytest.raises(Exception, match="unparseable timestamp"):
             parse_timestamp_column(df, "t").collect()
+
+
+def test_time_range_bounds_and_null_safe_join(spark):
+    from gridmarket.operators.filters import drop_columns, filter_time_range
+    from gridmarket.operators.joins import join_intervals
+    rows = [(dt.datetime(2025, 1, 1, 0, m), "NSW1", float(m)) for m in (0, 5, 10)] + [(None, "NSW1", 99.0)]
+    df = spark.createDataFrame(rows, "SETTLEMENTDATE timestamp_ntz, REGIONID string, v double")
+    def kept(closed):
+        out = filter_time_range(df, "2025-01-01 00:00:00", "2025-01-01 00:10:00", closed=closed)
+        return sorted(r.v for r in out.collect())
+    assert kept("right") == [5.0, 10.0]
+    assert kept("left") == [0.0, 5.0]
+    assert kept("both") == [0.0, 5.0, 10.0]
+    with pytest.raises(ValueError):
+        drop_columns(df, ["NOPE"])
+    other = df.select("SETTLEMENTDATE", "REGIONID", F.col("v").alias("w"))
+    plain = join_intervals(df, other).count()
+    null_safe = join_intervals(df, other, null_safe=True).count()
+    assert (plain, null_safe) == (3, 4)
+
+
+def test_scan_named_table_on_telemetry(spark, sf001):
+    from gridmarket.sources.tables import scan_named_table
+    from tests.oracle import assert_matches_sql
+    got = scan_named_table(spark, sf001, "unit_scada", "2025-01-01 00:00:00", "2025-01-02 00:00:00",
+                           ["DUID", "SETTLEMENTDATE", "SCADAVALUE"], {"DUID": ["XQVPP1", "HPAAWF1"]})
+    assert got.columns == ["DUID", "SETTLEMENTDATE", "SCADAVALUE"]
+    assert_matches_sql(got, sf001, """SELECT DUID, SETTLEMENTDATE, SCADAVALUE FROM unit_scada
+        WHERE SETTLEMENTDATE > TIMESTAMP '2025-01-01 00:00:00' AND SETTLEMENTDATE <= TIMESTAMP '2025-01-02 00:00:00'
+          AND DUID IN ('XQVPP1', 'HPAAWF1')""")
+    with pytest.raises(ValueError):
+        scan_named_table(spark, sf001, "dispatch_unit", "2025-01-01", "2025-01-02", ["DUID"])
