@@ -9,8 +9,9 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are planned for: adaptive execution re-plans joins and
 # coalesces small shuffle partitions, skewed sort-merge joins are split,
-# partitioned writes replace only the partitions they write, and streaming
-# state lives in RocksDB so it can grow beyond executor memory.
+# partitioned writes replace only the partitions they write, streaming
+# state lives in RocksDB so it can grow beyond executor memory, and
+# checkpoint files of merged store batches are removed once unreferenced.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -18,6 +19,7 @@ RECOMMENDED_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
