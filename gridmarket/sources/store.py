@@ -49,8 +49,17 @@ def merge_batch(batch: DataFrame, path: str, keys: Sequence[str], reduce, month_
     whose size is bounded by their number of keys, such as one row per unit.
     """
     spark = batch.sparkSession
-    checkpoint_root(spark)
     cols = [f.name for f in schema.fields]
+    if not path_exists(spark, path):
+        # First batch: nothing to merge with and nothing read from the target.
+        first = reduce(batch.select(*cols))
+        if month_col is None:
+            first.write.mode("overwrite").parquet(path)
+        else:
+            (first.withColumn("month", F.trunc(F.to_date(F.col(month_col)), "month"))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path))
+        return
+    checkpoint_root(spark)
     if month_col is None:
         old = read_store(spark, path, schema, partitioned=False)
         merged = reduce(old.select(*cols).unionByName(reduce(batch.select(*cols)).select(*cols)))
