@@ -8,7 +8,7 @@ import pytest
 from gridmarket.plans import reports as r
 from gridmarket.sources.ingest import ingest_new_reports, read_ingested_table, read_manifest, table_dir
 from gridmarket.sources.reports import REPORT_TABLES
-from tests import report_reference as ref
+from tests import report_plain_reader as plain
 from tests.oracle import assert_same_rows
 
 # A made-up report file: invented names and values in the market report layout.
@@ -53,9 +53,9 @@ def test_damaged_file_is_refused_whole(spark, scratch, change, reason):
     assert read_ingested_table(spark, os.path.join(scratch, "out"), "price").count() == 0
 
 
-def test_ingest_matches_reference_and_rerun_is_unchanged(spark, sf001, scratch):
+def test_ingest_matches_plain_reading_and_rerun_is_unchanged(spark, sf001, scratch):
     out = os.path.join(scratch, "out")
-    audit, rows, _, _ = ref.read(pd.read_parquet(os.path.join(sf001, "report_lines.parquet")))
+    audit, rows, _, _ = plain.read(pd.read_parquet(os.path.join(sf001, "report_lines.parquet")))
     first = r.report_ingest(spark, sf001, out_dir=out).toPandas()
     loaded = first[first.status == "loaded"]
     assert set(loaded.SOURCE_FILE) == set(audit[audit.valid].SOURCE_FILE)

@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 
 from gridmarket.plans import reports as r
-from tests import report_reference as ref
+from tests import report_plain_reader as plain
 from tests.oracle import assert_same_rows
 
 
@@ -14,7 +14,7 @@ from tests.oracle import assert_same_rows
 def case(request):
     root = os.path.join(os.environ["TEST_DATA_DIR"], request.param)
     lines = pd.read_parquet(os.path.join(root, "report_lines.parquet"))
-    return root, ref.read(lines)
+    return root, plain.read(lines)
 
 
 def test_file_audit(spark, case):
