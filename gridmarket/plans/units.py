@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridmarket.config import INTERVAL_HOURS, INTERVAL_MINUTES, ROLLUP_END, ROLLUP_START
-from gridmarket.functions.time import hour_bucket, ntz, plus_minutes, trading_date, trading_month
+from gridmarket.functions.time import floor_to, hour_bucket, ntz, plus_minutes, trading_date, trading_month
 from gridmarket.operators.filters import filter_time_range
 from gridmarket.operators.joins import attach_registry_version, lookup_join
 from gridmarket.operators.runs import dense_index
@@ -101,27 +101,25 @@ def unit_activity_span(spark: SparkSession, root: str) -> DataFrame:
 def unit_outage_episodes(spark: SparkSession, root: str) -> DataFrame:
     """Runs of grid intervals in which a unit sent nothing, between its first and last report.
 
-    Grid stamps are numbered in time order (``dense_index``). A gap starts
-    after a present stamp whose successor index is absent and ends before a
-    present stamp whose predecessor is absent; both are found by equi-joins
-    on the shifted index. The k-th start of a unit pairs with its k-th end,
-    numbered by a window over the gap boundaries only.
+    Grid stamps are numbered in time order (``dense_index``). For each stamp
+    a unit reported at, the previous reported index comes from a lag within
+    (unit, day) windows; a day's first stamp takes the last index of the
+    unit's previous reporting day from a per-(unit, day) summary. A
+    difference above one is a gap of the grid stamps in between, so every
+    episode lies between the unit's first and last report. The only large
+    shuffles are the de-duplication of (unit, stamp) and the window.
     """
     rows = scada(spark, root)
-    present = rows.select(*READING_KEY).distinct()
     grid = dense_index(rows.select("SETTLEMENTDATE"), "SETTLEMENTDATE", "idx")
-    p = present.join(grid, "SETTLEMENTDATE").select("DUID", "idx")
-    span = p.groupBy("DUID").agg(F.min("idx").alias("_first"), F.max("idx").alias("_last"))
-    after = p.select("DUID", (F.col("idx") - 1).alias("idx"))
-    before = p.select("DUID", (F.col("idx") + 1).alias("idx"))
-    starts = p.join(after, ["DUID", "idx"], "left_anti").join(span, "DUID") \
-        .where(F.col("idx") < F.col("_last")).select("DUID", (F.col("idx") + 1).alias("g"))
-    ends = p.join(before, ["DUID", "idx"], "left_anti").join(span, "DUID") \
-        .where(F.col("idx") > F.col("_first")).select("DUID", (F.col("idx") - 1).alias("g"))
-    w = Window.partitionBy("DUID").orderBy("g")
-    s = starts.withColumn("k", F.row_number().over(w)).withColumnRenamed("g", "_s")
-    e = ends.withColumn("k", F.row_number().over(w)).withColumnRenamed("g", "_e")
-    gaps = s.join(e, ["DUID", "k"])
+    present = rows.select(*READING_KEY).distinct().join(grid, "SETTLEMENTDATE") \
+        .withColumn("_block", floor_to(F.col("SETTLEMENTDATE"), 1440)).select("DUID", "_block", "idx")
+    within = present.withColumn("_prev", F.lag("idx").over(Window.partitionBy("DUID", "_block").orderBy("idx")))
+    days = present.groupBy("DUID", "_block").agg(F.max("idx").alias("_last"))
+    days = days.withColumn("_carry", F.lag("_last").over(Window.partitionBy("DUID").orderBy("_block"))) \
+        .select("DUID", "_block", "_carry")
+    prev = F.coalesce(F.col("_prev"), F.col("_carry"))
+    gaps = within.join(days, ["DUID", "_block"]).where(prev.isNotNull() & (F.col("idx") - prev > 1)) \
+        .select("DUID", (prev + 1).alias("_s"), (F.col("idx") - 1).alias("_e"))
     g1 = grid.select(F.col("idx").alias("_s"), F.col("SETTLEMENTDATE").alias("gap_start"))
     g2 = grid.select(F.col("idx").alias("_e"), F.col("SETTLEMENTDATE").alias("gap_end"))
     return gaps.join(g1, "_s").join(g2, "_e").select(
