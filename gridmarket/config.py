@@ -16,9 +16,6 @@ ROLLUP_END = "2024-01-02 00:00:00"
 # Length of one dispatch interval, in minutes; a stamp marks its interval's end.
 INTERVAL_MINUTES = 5
 
-# Hours of energy in one dispatch interval (5 / 60).
-INTERVAL_HOURS = INTERVAL_MINUTES / 60.0
-
 # Price at or above which an interval counts as a spike, in $/MWh.
 SPIKE_THRESHOLD = 300.0
 

@@ -82,3 +82,8 @@ def trading_month(ts) -> Column:
 def hour_bucket(ts) -> Column:
     """Start of the hour holding the interval's start."""
     return floor_to(interval_start(ts), 60)
+
+
+def interval_energy(power) -> Column:
+    """Energy in MWh of one dispatch interval at ``power`` MW: power x 5 / 60."""
+    return col_(power) * F.lit(float(INTERVAL_MINUTES)) / F.lit(60.0)

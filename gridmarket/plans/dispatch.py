@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridmarket.config import (DEFAULT_END, DEFAULT_START, INTERVAL_HOURS, ROLLUP_END, ROLLUP_START,
+from gridmarket.config import (DEFAULT_END, DEFAULT_START, ROLLUP_END, ROLLUP_START,
                                TARGET_REGIONS)
-from gridmarket.functions.time import hour_bucket
+from gridmarket.functions.time import hour_bucket, interval_energy
 from gridmarket.operators.filters import drop_columns, exclude_interventions
 from gridmarket.operators.joins import join_intervals
 from gridmarket.session import work_dir
@@ -83,7 +83,7 @@ def energy_by_bucket(demand: DataFrame, power_col: str = "TOTALDEMAND") -> DataF
     null when all are null; empty buckets are not made up.
     """
     return demand.groupBy(hour_bucket("SETTLEMENTDATE").alias("interval_start"), "REGIONID").agg(
-        F.sum(F.col(power_col) * F.lit(INTERVAL_HOURS)).alias("energy_mwh"),
+        F.sum(interval_energy(power_col)).alias("energy_mwh"),
         F.count(power_col).alias("n_intervals"),
     )
 

@@ -19,8 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridmarket.config import INTERVAL_HOURS, INTERVAL_MINUTES, SPIKE_THRESHOLD, TARGET_REGIONS
-from gridmarket.functions.time import ceil_to, plus_minutes, trading_date, trading_month
+from gridmarket.config import INTERVAL_MINUTES, SPIKE_THRESHOLD, TARGET_REGIONS
+from gridmarket.functions.time import ceil_to, interval_energy, plus_minutes, trading_date, trading_month
 from gridmarket.operators.filters import normal_target_rows
 from gridmarket.operators.quantiles import approx_quantiles, exact_percentiles
 from gridmarket.operators.runs import label_runs
@@ -241,7 +241,7 @@ def regional_market_value(spark: SparkSession, root: str) -> DataFrame:
     """Daily energy and its value at the regional price, from the latest versions."""
     pts = price_series(spark, root).join(demand_series(spark, root), KEY) \
         .where(F.col("RRP").isNotNull() & F.col("TOTALDEMAND").isNotNull())
-    energy = F.col("TOTALDEMAND") * F.lit(INTERVAL_HOURS)
+    energy = interval_energy("TOTALDEMAND")
     return pts.groupBy("REGIONID", trading_date("SETTLEMENTDATE").alias("trading_date")).agg(
         F.count(F.lit(1)).alias("n_intervals"), F.sum(energy).alias("energy_mwh"),
         F.sum(energy * F.col("RRP")).alias("value"))
@@ -274,9 +274,9 @@ def interconnector_flow_daily(spark: SparkSession, root: str) -> DataFrame:
     series = latest_series(rows, "NETINTERCHANGE")
     ni = F.col("NETINTERCHANGE")
     return series.groupBy("REGIONID", trading_date("SETTLEMENTDATE").alias("trading_date")).agg(
-        F.sum(F.greatest(ni, F.lit(0.0)) * F.lit(INTERVAL_HOURS)).alias("export_mwh"),
-        F.sum(F.greatest(-ni, F.lit(0.0)) * F.lit(INTERVAL_HOURS)).alias("import_mwh"),
-        F.sum(ni * F.lit(INTERVAL_HOURS)).alias("net_export_mwh"),
+        F.sum(interval_energy(F.greatest(ni, F.lit(0.0)))).alias("export_mwh"),
+        F.sum(interval_energy(F.greatest(-ni, F.lit(0.0)))).alias("import_mwh"),
+        F.sum(interval_energy(ni)).alias("net_export_mwh"),
         F.count(ni).alias("n_intervals"))
 
 

@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridmarket.config import INTERVAL_HOURS, INTERVAL_MINUTES, ROLLUP_END, ROLLUP_START
-from gridmarket.functions.time import floor_to, hour_bucket, ntz, plus_minutes, trading_date, trading_month
+from gridmarket.config import INTERVAL_MINUTES, ROLLUP_END, ROLLUP_START
+from gridmarket.functions.time import floor_to, hour_bucket, interval_energy, ntz, plus_minutes, trading_date, trading_month
 from gridmarket.operators.filters import filter_time_range
 from gridmarket.operators.joins import attach_registry_version, lookup_join
 from gridmarket.operators.runs import dense_index
@@ -28,7 +28,7 @@ READING_KEY = ["SETTLEMENTDATE", "DUID"]
 
 def energy():
     """Energy of a 5-minute reading in MWh: SCADAVALUE x 5/60."""
-    return F.col("SCADAVALUE") * F.lit(INTERVAL_HOURS)
+    return interval_energy("SCADAVALUE")
 
 HLL_LG_K = 14
 
@@ -183,7 +183,7 @@ def hourly_region_energy(v: DataFrame) -> DataFrame:
 def fuel_mix_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily generation per region and fuel with each fuel's share of the region's total."""
     v = versioned_readings(spark, root, ["REGIONID", "FUELTYPE"])
-    gen = F.greatest(F.col("SCADAVALUE"), F.lit(0.0)) * F.lit(INTERVAL_HOURS)
+    gen = interval_energy(F.greatest(F.col("SCADAVALUE"), F.lit(0.0)))
     per_fuel = v.groupBy("REGIONID", trading_date("SETTLEMENTDATE").alias("trading_date"), "FUELTYPE").agg(
         F.coalesce(F.sum(gen), F.lit(0.0)).alias("generation_mwh"))
     total = F.sum("generation_mwh").over(Window.partitionBy("REGIONID", "trading_date"))
@@ -240,8 +240,8 @@ def battery_cycles_daily(spark: SparkSession, root: str) -> DataFrame:
     v = versioned_readings(spark, root, ["FUELTYPE"]) \
         .where((F.col("FUELTYPE") == "Battery Storage") & F.col("SCADAVALUE").isNotNull())
     return v.groupBy("DUID", trading_date("SETTLEMENTDATE").alias("trading_date")).agg(
-        F.sum(-F.least(F.col("SCADAVALUE"), F.lit(0.0)) * F.lit(INTERVAL_HOURS)).alias("charged_mwh"),
-        F.sum(F.greatest(F.col("SCADAVALUE"), F.lit(0.0)) * F.lit(INTERVAL_HOURS)).alias("discharged_mwh"),
+        F.sum(interval_energy(-F.least(F.col("SCADAVALUE"), F.lit(0.0)))).alias("charged_mwh"),
+        F.sum(interval_energy(F.greatest(F.col("SCADAVALUE"), F.lit(0.0)))).alias("discharged_mwh"),
         F.count(F.lit(1)).alias("n_intervals"))
 
 
