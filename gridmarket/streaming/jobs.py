@@ -119,7 +119,7 @@ def run_price_alerts(spark: SparkSession, root: str, out_dir: str, threshold: fl
     Two queries share the source: deduplication by key emits each alert once
     (its state survives restarts), and a running aggregation keeps the
     per-key maximum and count current in a keyed store. With ``max_delay``
-    the deduplication state is bounded by a watermark on the interval stamp;
+    the state of both is bounded by a watermark on the interval stamp;
     without it every alerted key is remembered.
     """
     rows = _normal_target(table_stream(spark, root, "dispatch_price")).where(F.col("RRP") >= F.lit(float(threshold)))
@@ -129,8 +129,9 @@ def run_price_alerts(spark: SparkSession, root: str, out_dir: str, threshold: fl
         "SETTLEMENTDATE", "REGIONID", F.col("RRP").alias("first_rrp"), "LASTCHANGED", "SOURCE_FILE")
     q1 = (alerts.writeStream.format("parquet").outputMode("append").option("path", f"{out_dir}/alerts")
           .option("checkpointLocation", f"{out_dir}/_checkpoint_alerts").trigger(availableNow=True).start())
-    summary = rows.groupBy("SETTLEMENTDATE", "REGIONID").agg(
-        F.max("RRP").alias("max_rrp"), F.count(F.lit(1)).alias("n_alert_rows"))
+    summary = keyed.groupBy(*dedupe_keys).agg(
+        F.max("RRP").alias("max_rrp"), F.count(F.lit(1)).alias("n_alert_rows")) \
+        .select("SETTLEMENTDATE", "REGIONID", "max_rrp", "n_alert_rows")
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
         merge_batch(batch, f"{out_dir}/summary", ["SETTLEMENTDATE", "REGIONID"], _reduce_alerts,
