@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from gridmarket.functions.time import month_start
 from gridmarket.operators.joins import lookup_join
 from gridmarket.sources.reports import REPORT_TABLES, ReportBatch, typed_table_schema
+from gridmarket.sources.store import path_exists
 
 MANIFEST = "_manifest"
 
@@ -37,13 +38,6 @@ def table_dir(state_dir: str, name: str) -> str:
     return f"{state_dir.rstrip('/')}/{name}"
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jpath)
-
-
 def write_typed_tables(batch: ReportBatch, out_dir: str) -> None:
     """Write the typed rows of the batch's valid files, replacing only their partitions."""
     for name, t in REPORT_TABLES.items():
@@ -90,7 +84,7 @@ def read_manifest(spark: SparkSession, state_dir: str) -> DataFrame:
     """Handled files with their status; the latest entry per file wins."""
     path = table_dir(state_dir, MANIFEST)
     schema = "SOURCE_FILE string, status string, reason string, rows_loaded bigint, run_id string, run_seq bigint"
-    if not _path_exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema).drop("run_id", "run_seq")
     m = spark.read.schema(schema).parquet(path)
     latest = m.groupBy("SOURCE_FILE").agg(F.max(F.struct("run_seq", "status", "reason", "rows_loaded")).alias("_m"))
@@ -127,7 +121,7 @@ def read_ingested_table(spark: SparkSession, state_dir: str, name: str) -> DataF
         .select(F.col("SOURCE_FILE").alias("_loaded"))
     path = table_dir(state_dir, name)
     schema = typed_table_schema(name)
-    if not _path_exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     rows = spark.read.schema(schema).parquet(path)
     return lookup_join(rows, loaded, ["SOURCE_FILE"], ["_loaded"], how="left_semi", size_check="adaptive")
