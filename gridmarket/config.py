@@ -16,6 +16,10 @@ ROLLUP_END = "2024-01-02 00:00:00"
 # Length of one dispatch interval, in minutes; a stamp marks its interval's end.
 INTERVAL_MINUTES = 5
 
+# Market price floor and cap in $/MWh, the limits dispatch prices are held to.
+MARKET_PRICE_FLOOR = -1000.0
+MARKET_PRICE_CAP = 17500.0
+
 # Price at or above which an interval counts as a spike, in $/MWh.
 SPIKE_THRESHOLD = 300.0
 

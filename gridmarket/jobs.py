@@ -45,6 +45,7 @@ JOBS = {
     "regional_market_value": prices.regional_market_value,
     "price_volatility_daily": prices.price_volatility_daily,
     "interconnector_flow_daily": prices.interconnector_flow_daily,
+    "price_limit_episodes": prices.price_limit_episodes,
     # unit telemetry and registry
     "scada_latest_version": units.scada_latest_version,
     "late_scada_summary": units.late_scada_summary,

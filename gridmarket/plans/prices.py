@@ -19,7 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridmarket.config import INTERVAL_MINUTES, SPIKE_THRESHOLD, TARGET_REGIONS
+from gridmarket.config import (INTERVAL_MINUTES, MARKET_PRICE_CAP, MARKET_PRICE_FLOOR, SPIKE_THRESHOLD,
+                               TARGET_REGIONS)
 from gridmarket.functions.time import ceil_to, interval_energy, plus_minutes, trading_date, trading_month
 from gridmarket.operators.filters import normal_target_rows
 from gridmarket.operators.quantiles import approx_quantiles, exact_percentiles
@@ -280,6 +281,25 @@ def interconnector_flow_daily(spark: SparkSession, root: str) -> DataFrame:
         F.count(ni).alias("n_intervals"))
 
 
+def price_limit_episodes(spark: SparkSession, root: str, floor: float = MARKET_PRICE_FLOOR,
+                         cap: float = MARKET_PRICE_CAP) -> DataFrame:
+    """Runs of consecutive intervals in which a region's price sat at the market floor or cap.
+
+    Price rows as in ``price_spike_episodes``. An interval is at the floor
+    when its lowest non-null price is at or below ``floor`` and at the cap
+    when its highest is at or above ``cap``; runs of each kind are labelled
+    separately, with the same day-blocked run labelling as spike episodes.
+    """
+    per_interval = price_rows(spark, root).where(F.col("RRP").isNotNull()).groupBy(*KEY).agg(
+        F.min("RRP").alias("_lo"), F.max("RRP").alias("_hi"))
+    at_limit = per_interval.select(*KEY, F.explode(F.array(
+        F.when(F.col("_lo") <= F.lit(float(floor)), F.lit("floor")),
+        F.when(F.col("_hi") >= F.lit(float(cap)), F.lit("cap")))).alias("kind")).where(F.col("kind").isNotNull())
+    labelled = label_runs(at_limit, ["REGIONID", "kind"], "SETTLEMENTDATE", INTERVAL_MINUTES)
+    return labelled.groupBy("REGIONID", "kind", F.col("run_start").alias("episode_start")).agg(
+        F.max("SETTLEMENTDATE").alias("episode_end"), F.count(F.lit(1)).cast("bigint").alias("n_intervals"))
+
+
 # -------------------------------------------------- reference SQL (DuckDB)
 
 _P = """(SELECT * FROM dispatch_price WHERE SETTLEMENTDATE IS NOT NULL
@@ -409,3 +429,15 @@ FROM (SELECT SETTLEMENTDATE, REGIONID, NETINTERCHANGE FROM (
                                ORDER BY LASTCHANGED DESC, SOURCE_FILE DESC, NETINTERCHANGE DESC NULLS LAST) AS rn
   FROM dispatch_region_sum WHERE SETTLEMENTDATE IS NOT NULL AND INTERVENTION = 0
     AND REGIONID IN ('NSW1', 'QLD1', 'VIC1', 'SA1', 'TAS1')) WHERE rn = 1) GROUP BY 1, 2"""
+
+PRICE_LIMIT_EPISODES_SQL = f"""
+WITH i AS (SELECT REGIONID, SETTLEMENTDATE, min(RRP) AS lo, max(RRP) AS hi FROM {_P} WHERE RRP IS NOT NULL
+           GROUP BY 1, 2),
+k AS (SELECT REGIONID, SETTLEMENTDATE, 'floor' AS kind FROM i WHERE lo <= -1000
+      UNION ALL SELECT REGIONID, SETTLEMENTDATE, 'cap' FROM i WHERE hi >= 17500),
+f AS (SELECT *, CASE WHEN lag(SETTLEMENTDATE) OVER (PARTITION BY REGIONID, kind ORDER BY SETTLEMENTDATE)
+                          = SETTLEMENTDATE - INTERVAL 5 MINUTE THEN 0 ELSE 1 END AS st FROM k),
+g AS (SELECT *, sum(st) OVER (PARTITION BY REGIONID, kind ORDER BY SETTLEMENTDATE) AS grp FROM f)
+SELECT REGIONID, kind, min(SETTLEMENTDATE) AS episode_start, max(SETTLEMENTDATE) AS episode_end,
+       count(*) AS n_intervals
+FROM g GROUP BY REGIONID, kind, grp"""

@@ -33,6 +33,7 @@ CASES = [
     ("regional_market_value", p.regional_market_value, p.REGIONAL_MARKET_VALUE_SQL),
     ("price_volatility_daily", p.price_volatility_daily, p.PRICE_VOLATILITY_DAILY_SQL),
     ("interconnector_flow_daily", p.interconnector_flow_daily, p.INTERCONNECTOR_FLOW_DAILY_SQL),
+    ("price_limit_episodes", p.price_limit_episodes, p.PRICE_LIMIT_EPISODES_SQL),
     ("scada_latest_version", u.scada_latest_version, u.SCADA_LATEST_VERSION_SQL),
     ("late_scada_summary", u.late_scada_summary, u.LATE_SCADA_SUMMARY_SQL),
     ("scada_orphan_readings", u.scada_orphan_readings, u.SCADA_ORPHAN_READINGS_SQL),
