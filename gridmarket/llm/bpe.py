@@ -22,12 +22,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridmarket.llm.lexicon import Lexicon, compile_lexicon
-from gridmarket.llm.tables import read_table
+from gridmarket.llm.tables import most_frequent, read_table, saved
 from gridmarket.llm.words import EXACT, KeyIndex, pieces, ranges, word_codes
 from gridmarket.session import work_dir
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-LEXICON_WORDS = 1 << 16
+LEXICON_WORDS = 80_000
 #: A word enters the count of a stretch of text if it makes up this share of the stretch's words.
 LEAST_SHARE = 1 / 400_000
 STRETCH_BYTES = 1 << 25
@@ -204,7 +204,7 @@ class BytePairs:
 
 
 def frequent_words(docs: DataFrame, shared, text: str = "text", most: int = LEXICON_WORDS) -> list[bytes]:
-    """The ``most`` frequent words of all texts, for the lexicon; ``shared`` is the broadcast tokenizer.
+    """At most ``most`` of the frequent words of all texts, for the lexicon; ``shared`` is the broadcast tokenizer.
 
     Tasks report the words that make up a least share of some stretch of text.
     A word that is frequent in the corpus is so in at least one stretch.
@@ -233,9 +233,9 @@ def frequent_words(docs: DataFrame, shared, text: str = "text", most: int = LEXI
         if found:
             yield tally(found)
 
-    rows = (docs.select(F.col(text).alias("text")).mapInArrow(count, "word binary, n long")
-            .groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(most).collect())
-    return sorted(bytes(row["word"]) for row in rows)
+    counts = saved(docs.select(F.col(text).alias("text")).mapInArrow(count, "word binary, n long")
+                   .groupBy("word").agg(F.sum("n").alias("n")), "words")
+    return sorted(bytes(row["word"]) for row in most_frequent(counts, "n", most).select("word").collect())
 
 
 def share_lexicon(spark: SparkSession, pairs: BytePairs, words: list[bytes]) -> str:

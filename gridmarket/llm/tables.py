@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridmarket.session import work_dir
 
@@ -21,3 +22,19 @@ def saved(table: DataFrame, name: str) -> DataFrame:
     path = work_dir(table.sparkSession, name)
     table.write.parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+def most_frequent(table: DataFrame, count: str, most: int) -> DataFrame:
+    """The rows with the highest counts, at most ``most``; rows of one size class stay or go together.
+
+    The class to stop at is found from the number of rows per class, so no task
+    sorts or sends more rows than are returned.
+    """
+    size = F.floor(16 * F.log2(count))
+    total, least = 0, None
+    for row in table.groupBy(size.alias("size")).agg(F.count("*").alias("n")).orderBy(F.desc("size")).collect():
+        total += row["n"]
+        if total > most:
+            break
+        least = row["size"]
+    return table.filter(size >= least if least is not None else F.lit(False))
