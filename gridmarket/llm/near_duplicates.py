@@ -1,13 +1,14 @@
 """Near duplicates by HyperMinHash.
 
-A document is the set of its 5-word shingles. Each of 252 registers keeps the
+A document is the set of its 5-word shingles. Each of 504 registers keeps the
 smallest of its shingles' hashes, compressed to the number of leading zeros and
-ten more bits. Documents that agree in all registers of some band are
-candidates; the share of equal registers, less the share that collides by
+ten more bits. Half of the registers form bands. Documents that agree in all
+registers of some band are candidates; the share of equal registers, less the share that collides by
 chance, estimates their similarity, and the full sets confirm it.
 
 Groups of near copies can be large, so candidates are not all confirmed. First
-each document is compared with one hub per band. After that only documents
+each document is compared with the hub of each band: the one that shares most
+bands with others, so the most typical of its group. After that only documents
 that are still in different components are compared with each other.
 """
 
@@ -27,12 +28,14 @@ from gridmarket.llm.words import flat_text, mix, pieces, word_codes, word_spans
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 BANDS, BAND_REGISTERS = 42, 6
-REGISTERS = BANDS * BAND_REGISTERS
+BANDED = BANDS * BAND_REGISTERS
+REGISTERS = 2 * BANDED
 MANTISSA_BITS = 10
 #: Chance that unequal minima share a register: equal zeros in a third of cases, then equal bits.
 COLLISION = 1 / 3 / (1 << MANTISSA_BITS)
 #: Estimates this far below the wanted similarity are still confirmed: three standard errors.
 ESTIMATE_MARGIN = 3 * (0.75 * 0.25 / REGISTERS) ** 0.5
+ROUGH_MARGIN = 0.2
 LEAST_ESTIMATE = SIMILARITY_PERCENT / 100 - ESTIMATE_MARGIN
 
 
@@ -105,12 +108,20 @@ def _open_pairs(part: pa.Table, block: np.ndarray) -> pa.Table:
     """
     node, component = part["node"].to_numpy(), part["component"].to_numpy()
     rows = np.frombuffer(b"".join(part["registers"].to_pylist()), np.uint16).reshape(-1, REGISTERS)
+    band, across = part["band"].to_numpy(), len(block) > 0 and block.min() != block.max()
+    some = np.ascontiguousarray(rows[:, ::8])  # an eighth of the registers rules most pairs out
     found = [np.zeros((0, 2), np.int64)]
     for i in range(len(node) - 1):
-        others = i + 1 + np.flatnonzero((component[i + 1:] != component[i]) & ((block[i + 1:] != block[i]) | (block.min() == block.max())))
+        open_ = component[i + 1:] != component[i]
+        if across:
+            open_ &= block[i + 1:] != block[i]
+        if not open_.any():
+            continue
+        equal = np.count_nonzero(some[i + 1:] == some[i], axis=1)
+        others = i + 1 + np.flatnonzero(open_ & (equal >= (LEAST_ESTIMATE - ROUGH_MARGIN) * some.shape[1]))
         others = others[similar(rows[others], rows[i])]
-        agree = (rows[others] == rows[i]).reshape(-1, BANDS, BAND_REGISTERS).all(-1)
-        others = others[agree.argmax(1) == part["band"][i].as_py()] if len(others) else others
+        agree = (rows[others, :BANDED] == rows[i, :BANDED]).reshape(-1, BANDS, BAND_REGISTERS).all(-1)
+        others = others[agree.argmax(1) == band[i]] if len(others) else others
         found.append(np.column_stack([np.minimum(node[others], node[i]), np.maximum(node[others], node[i])]))
     a, b = np.concatenate(found).T
     return pa.table({"a": a, "b": b})
@@ -146,16 +157,18 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     width = 2 * BAND_REGISTERS
     bands = (nodes.select("node", "registers", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("band"))
              .select("node", "band", F.xxhash64("band", F.expr(f"substring(registers, band * {width} + 1, {width})")).alias("key")))
-    hubs = (bands.groupBy("key").agg(F.min(F.struct(F.xxhash64("node", "key"), "node")).alias("hub"), F.count("*").alias("size"))
-            .filter("size > 1").select("key", F.col("hub.node").alias("hub")))
-    shared = saved(bands.join(hubs, "key"), "shared")
+    sizes = bands.groupBy("key").agg(F.count("*").alias("size")).filter("size > 1")
+    shared = saved(bands.join(sizes, "key"), "shared")
+    typical = shared.groupBy("node").agg(F.sum("size").alias("weight"))
+    hubs = (shared.join(typical, "node").groupBy("key").agg(F.max(F.struct("weight", "node")).alias("hub"))
+            .select("key", F.col("hub.node").alias("hub")))
 
     # Only texts that share a band with another one are read again for their full sets.
     wanted = shared.select("node").distinct().join(nodes.select("node", "doc"), "node")
     sets = saved(texts.join(wanted, "doc").select("text", "node").mapInArrow(_node_sets, "node long, set array<long>")
                  .dropDuplicates(["node"]), "sets")
     side = lambda name, row: nodes.select(F.col("node").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("registers").alias(row))
-    pairs = (shared.filter("node <> hub").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
+    pairs = (shared.join(hubs, "key").filter("node <> hub").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
              .join(side("a", "one"), "a").join(side("b", "two"), "b")
              .filter(100 * F.least("n_a", "n_b") >= SIMILARITY_PERCENT * F.greatest("n_a", "n_b"))
              .select("a", "b", "one", "two").mapInArrow(_similar_pairs, "a long, b long"))
