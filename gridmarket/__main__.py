@@ -8,6 +8,7 @@ The job's result is shown, or written as Parquet to ``--out``.
 from __future__ import annotations
 
 import argparse
+import logging
 import sys
 
 from gridmarket.jobs import JOBS
@@ -21,9 +22,12 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]; default from the environment")
     parser.add_argument("--show", type=int, default=20, help="rows to show when --out is not given")
     parser.add_argument("--out", default=None, help="write the result as Parquet here")
+    parser.add_argument("--csv", default=None, help="path of the one CSV that an export job writes")
     args = parser.parse_args(argv)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("gridmarket").setLevel(logging.INFO)  # exports report their record count and path
     spark = build_session(master=args.master)
-    result = JOBS[args.job](spark, args.data_folder)
+    result = JOBS[args.job](spark, args.data_folder, **({"out_path": args.csv} if args.csv else {}))
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

@@ -79,9 +79,9 @@ def trading_month(ts) -> Column:
     return month_start(interval_start(ts))
 
 
-def hour_bucket(ts) -> Column:
-    """Start of the hour holding the interval's start."""
-    return floor_to(interval_start(ts), 60)
+def time_bucket(ts, minutes: int = 60) -> Column:
+    """Start of the bucket of ``minutes`` (an hour by default) holding the interval's start."""
+    return floor_to(interval_start(ts), minutes)
 
 
 def interval_energy(power) -> Column:

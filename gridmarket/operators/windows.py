@@ -1,7 +1,7 @@
 """Trailing time windows over interval series, partitioned by (key, day).
 
 A trailing window of length L only looks back L, so a series can be cut into
-day blocks as long as each block also sees the rows of the last L of the block
+blocks of a day, or of as many days as the window has, as long as each block also sees the rows of the last L of the block
 before it. Those rows are copied into the next block as context, the window is
 evaluated per (key, block), and only the block's own rows are kept. The
 result equals one window over the whole series, but the work is spread over
@@ -25,8 +25,7 @@ def trailing_window(df: DataFrame, keys: Sequence[str], time_col: str, minutes:
     ``aggs`` maps output names to aggregate expressions such as
     ``F.avg("RRP")``; they are evaluated over the key's rows in the window.
     """
-    if minutes > block_minutes:
-        raise ValueError("the window must not be longer than a block")
+    block_minutes *= max(1, -(-int(minutes) // block_minutes))  # a window reaches into one block before its own at most
     length_us = int(minutes) * MICROS_PER_MINUTE
     block_us = int(block_minutes) * MICROS_PER_MINUTE
     us = epoch_micros(F.col(time_col))

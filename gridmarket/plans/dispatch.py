@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from gridmarket.config import (DEFAULT_END, DEFAULT_START, ROLLUP_END, ROLLUP_START,
                                TARGET_REGIONS)
-from gridmarket.functions.time import hour_bucket, interval_energy
+from gridmarket.functions.time import time_bucket, interval_energy
 from gridmarket.operators.filters import drop_columns, exclude_interventions
 from gridmarket.operators.joins import join_intervals
 from gridmarket.session import work_dir
@@ -75,14 +75,14 @@ def count_merged_records(prices: DataFrame, demand: DataFrame) -> DataFrame:
                                .alias("n_records"))
 
 
-def energy_by_bucket(demand: DataFrame, power_col: str = "TOTALDEMAND") -> DataFrame:
-    """Energy per hour bucket and region from 5-minute power readings.
+def energy_by_bucket(demand: DataFrame, power_col: str = "TOTALDEMAND", minutes: int = 60) -> DataFrame:
+    """Energy per time bucket and region from 5-minute power readings.
 
-    A stamp ends its interval, so the bucket is the hour holding the stamp
+    A stamp ends its interval, so the bucket is the one holding the stamp
     minus 5 minutes. Energy sums power x 5/60 over non-null readings and is
     null when all are null; empty buckets are not made up.
     """
-    return demand.groupBy(hour_bucket("SETTLEMENTDATE").alias("interval_start"), "REGIONID").agg(
+    return demand.groupBy(time_bucket("SETTLEMENTDATE", minutes).alias("interval_start"), "REGIONID").agg(
         F.sum(interval_energy(power_col)).alias("energy_mwh"),
         F.count(power_col).alias("n_intervals"),
     )
@@ -139,9 +139,9 @@ def record_count(spark: SparkSession, root: str, start: str = DEFAULT_START, end
 
 
 def network_energy_hourly(spark: SparkSession, root: str, start: str = ROLLUP_START,
-                          end: str = ROLLUP_END) -> DataFrame:
-    """Hourly energy per region from non-intervention demand inside (start, end]."""
-    return energy_by_bucket(dispatch_demand(spark, root, start, end))
+                          end: str = ROLLUP_END, bucket_minutes: int = 60) -> DataFrame:
+    """Energy per bucket (an hour by default) and region from non-intervention demand inside (start, end]."""
+    return energy_by_bucket(dispatch_demand(spark, root, start, end), minutes=bucket_minutes)
 
 
 def scan_table_job(spark: SparkSession, root: str, table: str = "dispatch_region_sum",

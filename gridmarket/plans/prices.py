@@ -112,9 +112,16 @@ def demand_weighted_price(spark: SparkSession, root: str) -> DataFrame:
         (F.col("_sp") / F.col("n_pairs")).alias("mean_rrp"))
 
 
+def _centred(rows: DataFrame, value: str) -> DataFrame:
+    """Values less their region's monthly mean, so that sums of squares don't cancel out."""
+    rows = rows.withColumn("_month", trading_month("SETTLEMENTDATE"))
+    means = rows.groupBy("REGIONID", "_month").agg(F.avg(value).alias("_mean"))
+    return rows.join(means, ["REGIONID", "_month"]).withColumn(value, F.col(value) - F.col("_mean")).drop("_month", "_mean")
+
+
 def price_demand_correlation(spark: SparkSession, root: str) -> DataFrame:
     """Monthly Pearson correlation of price and demand per region over joined pairs."""
-    m = pair_moments(price_rows(spark, root), demand_rows(spark, root))
+    m = pair_moments(_centred(price_rows(spark, root), "RRP"), _centred(demand_rows(spark, root), "TOTALDEMAND"))
     agg = m.groupBy("REGIONID", trading_month("SETTLEMENTDATE").alias("month")).agg(
         F.sum("pairs").alias("n"), F.sum("sum_p").alias("sp"), F.sum("sum_d").alias("sd"),
         F.sum("sum_pp").alias("spp"), F.sum("sum_dd").alias("sdd"), F.sum("sum_pd").alias("spd"),

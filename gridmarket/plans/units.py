@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridmarket.config import INTERVAL_MINUTES, ROLLUP_END, ROLLUP_START
-from gridmarket.functions.time import floor_to, hour_bucket, interval_energy, ntz, plus_minutes, trading_date, trading_month
+from gridmarket.functions.time import floor_to, time_bucket, interval_energy, ntz, plus_minutes, trading_date, trading_month
 from gridmarket.operators.filters import filter_time_range
 from gridmarket.operators.joins import attach_registry_version, lookup_join
 from gridmarket.operators.runs import dense_index
@@ -164,15 +164,15 @@ def scada_registry_asof(spark: SparkSession, root: str) -> DataFrame:
 
 
 def region_generation_hourly(spark: SparkSession, root: str, start: str = ROLLUP_START,
-                             end: str = ROLLUP_END) -> DataFrame:
-    """Hourly energy per region from unit telemetry inside (start, end]."""
+                             end: str = ROLLUP_END, bucket_minutes: int = 60) -> DataFrame:
+    """Energy per bucket (an hour by default) and region from unit telemetry inside (start, end]."""
     v = versioned_readings(spark, root, ["REGIONID"], start=start, end=end)
-    return hourly_region_energy(v)
+    return hourly_region_energy(v, bucket_minutes)
 
 
-def hourly_region_energy(v: DataFrame) -> DataFrame:
-    """Energy, readings and distinct units per hour bucket and region of versioned readings."""
-    per_unit = v.groupBy(hour_bucket("SETTLEMENTDATE").alias("interval_start"), "REGIONID", "DUID").agg(
+def hourly_region_energy(v: DataFrame, minutes: int = 60) -> DataFrame:
+    """Energy, readings and distinct units per time bucket and region of versioned readings."""
+    per_unit = v.groupBy(time_bucket("SETTLEMENTDATE", minutes).alias("interval_start"), "REGIONID", "DUID").agg(
         F.sum(energy()).alias("_e"), F.count("SCADAVALUE").alias("_n"))
     return per_unit.groupBy("interval_start", "REGIONID").agg(
         F.coalesce(F.sum("_e"), F.lit(0.0)).alias("energy_mwh"),

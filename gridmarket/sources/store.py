@@ -34,37 +34,49 @@ def read_store(spark: SparkSession, path: str, schema: T.StructType, partitioned
     """The store's rows (``month`` included when partitioned), or an empty table before the first merge."""
     extra = [T.StructField("month", T.DateType())] if partitioned else []
     full = T.StructType(list(schema.fields) + extra)
-    if not path_exists(spark, path):
+    if not partitioned:
+        path = _latest_version(spark, path)[1]
+    if path is None or not path_exists(spark, path):
         return spark.createDataFrame([], full)
     return spark.read.schema(full).parquet(path)
 
 
+def _latest_version(spark: SparkSession, path: str) -> tuple[int, str | None]:
+    """Number and folder of the newest complete version of an unpartitioned store; (0, None) before the first."""
+    if not path_exists(spark, path):
+        return 0, None
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    entries = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(jpath)
+    names = [e.getPath().getName() for e in entries]
+    whole = [n for n in names if n.startswith("v") and path_exists(spark, f"{path}/{n}/_SUCCESS")]
+    last = max(whole, key=lambda n: int(n[1:]), default=None)
+    return max((int(n[1:]) for n in names if n.startswith("v")), default=0), last and f"{path}/{last}"
+
+
 def merge_batch(batch: DataFrame, path: str, keys: Sequence[str], reduce, month_col: str | None,
                 schema: T.StructType) -> None:
     """Merge ``batch`` (already in store columns) into the store at ``path``.
 
     ``reduce(df)`` must return one row per key in store columns; it is applied
     to the batch and to the union of the batch with the touched store months.
-    With ``month_col=None`` the store is one unpartitioned table, for stores
-    whose size is bounded by their number of keys, such as one row per unit.
+    With ``month_col=None`` the store is one unpartitioned table, written as a
+    new version by each merge (earlier versions stay), for stores whose size is bounded by their number of keys, such as one row per unit.
     """
     spark = batch.sparkSession
     cols = [f.name for f in schema.fields]
+    if month_col is None:
+        # A new version beside the old one: readers see it once it is complete, so a stop loses nothing.
+        number = _latest_version(spark, path)[0] + 1
+        old = read_store(spark, path, schema, partitioned=False)
+        reduce(old.select(*cols).unionByName(reduce(batch.select(*cols)).select(*cols))).write.parquet(f"{path}/v{number}")
+        return
     if not path_exists(spark, path):
         # First batch: nothing to merge with and nothing read from the target.
         first = reduce(batch.select(*cols))
-        if month_col is None:
-            first.write.mode("overwrite").parquet(path)
-        else:
-            (first.withColumn("month", F.trunc(F.to_date(F.col(month_col)), "month"))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path))
+        (first.withColumn("month", F.trunc(F.to_date(F.col(month_col)), "month"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path))
         return
     checkpoint_root(spark)
-    if month_col is None:
-        old = read_store(spark, path, schema, partitioned=False)
-        merged = reduce(old.select(*cols).unionByName(reduce(batch.select(*cols)).select(*cols)))
-        merged.checkpoint(eager=True).write.mode("overwrite").parquet(path)
-        return
     new = reduce(batch.select(*cols)).withColumn("month", F.trunc(F.to_date(F.col(month_col)), "month"))
     touched = new.select("month").distinct()
     old = read_store(spark, path, schema).join(touched, "month", "left_semi")

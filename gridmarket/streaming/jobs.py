@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridmarket.config import SPIKE_THRESHOLD, TARGET_REGIONS
-from gridmarket.functions.time import epoch_micros, hour_bucket
+from gridmarket.functions.time import epoch_micros, time_bucket
 from gridmarket.operators.joins import attach_registry_version
 from gridmarket.plans.stores import SCADA_STORE, merge_scada
 from gridmarket.plans.units import hourly_region_energy
@@ -221,10 +221,12 @@ def run_region_generation(spark: SparkSession, root: str, out_dir: str) -> DataF
 
     def update(batch: DataFrame, batch_id: int) -> None:
         merge_scada(batch, store)
-        hours = batch.select(hour_bucket("SETTLEMENTDATE").alias("_h")).distinct()
-        months = hours.select(F.trunc(F.to_date("_h"), "month").alias("month")).distinct()
+        hours = batch.select(time_bucket("SETTLEMENTDATE").alias("_h")).distinct()
+        # The last reading of an hour is stamped with the next hour's start, which may lie in the next month.
+        ends = F.explode(F.array("_h", F.col("_h") + F.expr("INTERVAL 1 HOUR")))
+        months = hours.select(ends.alias("_e")).select(F.trunc(F.to_date("_e"), "month").alias("month")).distinct()
         current = read_store(spark, store, SCADA_STORE).join(months, "month", "left_semi") \
-            .withColumn("_h", hour_bucket("SETTLEMENTDATE")).join(hours, "_h", "left_semi").drop("_h", "month")
+            .withColumn("_h", time_bucket("SETTLEMENTDATE")).join(hours, "_h", "left_semi").drop("_h", "month")
         versioned = attach_registry_version(current.select("SETTLEMENTDATE", "DUID", "SCADAVALUE"), registry,
                                             ["REGIONID"])
         energy = hourly_region_energy(versioned).withColumn("_batch", F.lit(batch_id).cast("bigint"))
