@@ -68,8 +68,7 @@ def _reduce_price_demand(df: DataFrame) -> DataFrame:
 
 
 def merge_price_demand(batch: DataFrame, store_dir: str) -> None:
-    merge_batch(batch, store_dir, ["SETTLEMENTDATE", "REGIONID"], _reduce_price_demand, "SETTLEMENTDATE",
-                PRICE_DEMAND_STORE)
+    merge_batch(batch, store_dir, _reduce_price_demand, "SETTLEMENTDATE", PRICE_DEMAND_STORE)
 
 
 def read_price_demand_store(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -86,11 +85,11 @@ def _reduce_scada(df: DataFrame) -> DataFrame:
 
 def merge_scada(batch: DataFrame, store_dir: str) -> None:
     merge_batch(batch.select("SETTLEMENTDATE", "DUID", "SCADAVALUE", "LASTCHANGED", "SOURCE_FILE"), store_dir,
-                ["SETTLEMENTDATE", "DUID"], _reduce_scada, "SETTLEMENTDATE", SCADA_STORE)
+                _reduce_scada, "SETTLEMENTDATE", SCADA_STORE)
 
 
 def read_scada_store(spark: SparkSession, store_dir: str) -> DataFrame:
-    return read_store(spark, store_dir, SCADA_STORE).drop("month")
+    return read_store(spark, store_dir, SCADA_STORE)
 
 
 # ---------------------------------------------------------------------- jobs

@@ -69,14 +69,14 @@ def write_csv(df: DataFrame, path: str, single_file: bool = True) -> CsvExport:
     parts = sorted((s.getPath() for s in statuses if s.getPath().getName().startswith("part-")),
                    key=lambda p: p.getName())
     header = ",".join(df.columns) + "\n"
-    if fs.exists(target):
-        fs.delete(target, True)
-    out = fs.create(target, True)
+    # The file is put together beside the earlier one and takes its place once it is whole.
+    whole = jvm.org.apache.hadoop.fs.Path(f"{path}._new-{uuid.uuid4().hex}")
+    out = fs.create(whole, True)
     out.write(bytearray(header.encode("utf-8")))
     out.close()
-    if parts and not _concat(spark, fs, target, parts):
+    if parts and not _concat(spark, fs, whole, parts):
         # No concat on this file system: rewrite the file as a streamed copy.
-        out = fs.create(target, True)
+        out = fs.create(whole, True)
         out.write(bytearray(header.encode("utf-8")))
         try:
             for part in parts:
@@ -88,6 +88,11 @@ def write_csv(df: DataFrame, path: str, single_file: bool = True) -> CsvExport:
         finally:
             out.close()
     fs.delete(parts_path, True)
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), conf).rename(
+        fs.makeQualified(whole), fs.makeQualified(target), options)
     log.info("wrote %d records to %s", n, path)
     return CsvExport(path, n)
 

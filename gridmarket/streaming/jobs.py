@@ -26,7 +26,7 @@ from gridmarket.plans.units import hourly_region_energy
 from gridmarket.session import work_dir
 from gridmarket.sources.ingest import ingest_new_reports, read_manifest
 from gridmarket.sources.schemas import TABLES
-from gridmarket.sources.store import merge_batch, read_store
+from gridmarket.sources.store import merge_batch, read_store, touched_days
 from gridmarket.sources.tables import read_table
 
 JOINED_SCHEMA = "SETTLEMENTDATE timestamp_ntz, REGIONID string, RRP double, TOTALDEMAND double"
@@ -134,14 +134,14 @@ def run_price_alerts(spark: SparkSession, root: str, out_dir: str, threshold: fl
         .select("SETTLEMENTDATE", "REGIONID", "max_rrp", "n_alert_rows")
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
-        merge_batch(batch, f"{out_dir}/summary", ["SETTLEMENTDATE", "REGIONID"], _reduce_alerts,
+        merge_batch(batch, f"{out_dir}/summary", _reduce_alerts,
                     "SETTLEMENTDATE", ALERT_STORE)
 
     q2 = (summary.writeStream.outputMode("update").foreachBatch(upsert)
           .option("checkpointLocation", f"{out_dir}/_checkpoint_summary").trigger(availableNow=True).start())
     _drain(q1)
     _drain(q2)
-    return read_store(spark, f"{out_dir}/summary", ALERT_STORE).drop("month")
+    return read_store(spark, f"{out_dir}/summary", ALERT_STORE)
 
 
 def stream_price_alerts(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -176,7 +176,7 @@ def run_unit_latest_state(spark: SparkSession, root: str, out_dir: str) -> DataF
     latest = _reduce_unit_state(rows)
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
-        merge_batch(batch, f"{out_dir}/state", ["DUID"], _reduce_unit_state, None, UNIT_STATE)
+        merge_batch(batch, f"{out_dir}/state", _reduce_unit_state, None, UNIT_STATE)
 
     q = (latest.writeStream.outputMode("update").foreachBatch(upsert)
          .option("checkpointLocation", f"{out_dir}/_checkpoint").trigger(availableNow=True).start())
@@ -222,21 +222,20 @@ def run_region_generation(spark: SparkSession, root: str, out_dir: str) -> DataF
     def update(batch: DataFrame, batch_id: int) -> None:
         merge_scada(batch, store)
         hours = batch.select(time_bucket("SETTLEMENTDATE").alias("_h")).distinct()
-        # The last reading of an hour is stamped with the next hour's start, which may lie in the next month.
+        # The last reading of an hour is stamped with the next hour's start, which may lie in the next day.
         ends = F.explode(F.array("_h", F.col("_h") + F.expr("INTERVAL 1 HOUR")))
-        months = hours.select(ends.alias("_e")).select(F.trunc(F.to_date("_e"), "month").alias("month")).distinct()
-        current = read_store(spark, store, SCADA_STORE).join(months, "month", "left_semi") \
-            .withColumn("_h", time_bucket("SETTLEMENTDATE")).join(hours, "_h", "left_semi").drop("_h", "month")
+        current = read_store(spark, store, SCADA_STORE, days=touched_days(hours.select(ends))) \
+            .withColumn("_h", time_bucket("SETTLEMENTDATE")).join(hours, "_h", "left_semi").drop("_h")
         versioned = attach_registry_version(current.select("SETTLEMENTDATE", "DUID", "SCADAVALUE"), registry,
                                             ["REGIONID"])
         energy = hourly_region_energy(versioned).withColumn("_batch", F.lit(batch_id).cast("bigint"))
-        merge_batch(energy, f"{out_dir}/hourly", ["interval_start", "REGIONID"], _reduce_generation,
+        merge_batch(energy, f"{out_dir}/hourly", _reduce_generation,
                     "interval_start", GENERATION_STORE)
 
     q = (table_stream(spark, root, "unit_scada").writeStream.foreachBatch(update)
          .option("checkpointLocation", f"{out_dir}/_checkpoint").trigger(availableNow=True).start())
     _drain(q)
-    return read_store(spark, f"{out_dir}/hourly", GENERATION_STORE).drop("month", "_batch")
+    return read_store(spark, f"{out_dir}/hourly", GENERATION_STORE).drop("_batch")
 
 
 def stream_region_generation(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
