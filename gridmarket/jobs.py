@@ -6,7 +6,7 @@ Each job takes a session and the folder holding the market tables
 
 from __future__ import annotations
 
-from gridmarket.plans import dispatch, models, prices, quality, reports, stores, units
+from gridmarket.plans import bids, dispatch, models, prices, quality, reports, series, stores, units
 from gridmarket.streaming import jobs as streaming
 
 JOBS = {
@@ -66,6 +66,9 @@ JOBS = {
     "unit_market_value_daily": units.unit_market_value_daily,
     "distinct_units_approx": units.distinct_units_approx,
     "unit_registry_current": units.unit_registry_current,
+    # offered capacity
+    "unit_bid_availability": bids.unit_bid_availability,
+    "region_supply_margin": bids.region_supply_margin,
     # raw report files
     "report_file_audit": reports.report_file_audit,
     "report_price_rows": reports.report_price_rows,
@@ -86,6 +89,10 @@ JOBS = {
     "stream_price_alerts": streaming.stream_price_alerts,
     "stream_report_ingest": streaming.stream_report_ingest,
     "stream_unit_latest_state": streaming.stream_unit_latest_state,
+    # model inputs and day-ahead forecasts
+    "complete_price_demand": series.complete_price_demand,
+    "forecast_features": series.forecast_features,
+    "day_ahead_forecast_run": series.day_ahead_forecast_run,
     # models
     "demand_forecast": models.demand_forecast,
     "price_forecast": models.price_forecast,

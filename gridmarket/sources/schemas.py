@@ -65,12 +65,23 @@ REPORT_LINES = T.StructType([
     T.StructField("LINE", T.StringType()),
 ])
 
+BID_OFFER = T.StructType([
+    T.StructField("SETTLEMENTDATE", TS),
+    T.StructField("DUID", T.StringType()),
+    T.StructField("BIDTYPE", T.StringType()),
+    T.StructField("MAXAVAIL", T.DoubleType()),
+    T.StructField("OFFERDATE", TS),
+    T.StructField("LASTCHANGED", TS),
+    T.StructField("SOURCE_FILE", T.StringType()),
+])
+
 TABLES: dict[str, T.StructType] = {
     "dispatch_price": DISPATCH_PRICE,
     "dispatch_region_sum": DISPATCH_REGION_SUM,
     "dispatch_unit": DISPATCH_UNIT,
     "unit_scada": UNIT_SCADA,
     "report_lines": REPORT_LINES,
+    "bid_offer": BID_OFFER,
 }
 
 # Name of each interval table's time column.
@@ -78,6 +89,7 @@ TIME_COLUMN = {
     "dispatch_price": "SETTLEMENTDATE",
     "dispatch_region_sum": "SETTLEMENTDATE",
     "unit_scada": "SETTLEMENTDATE",
+    "bid_offer": "SETTLEMENTDATE",
 }
 
 # The measure column of each regional table.

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from gridmarket.plans import bids, series
 from gridmarket.plans import prices as p
 from gridmarket.plans import quality as q
 from gridmarket.plans import units as u
@@ -51,6 +52,10 @@ CASES = [
     ("residual_demand", u.residual_demand, u.RESIDUAL_DEMAND_SQL),
     ("battery_cycles_daily", u.battery_cycles_daily, u.BATTERY_CYCLES_DAILY_SQL),
     ("unit_market_value_daily", u.unit_market_value_daily, u.UNIT_MARKET_VALUE_DAILY_SQL),
+    ("unit_bid_availability", bids.unit_bid_availability, bids.UNIT_BID_AVAILABILITY_SQL),
+    ("region_supply_margin", bids.region_supply_margin, bids.REGION_SUPPLY_MARGIN_SQL),
+    ("complete_price_demand", series.complete_price_demand, series.COMPLETE_PRICE_DEMAND_SQL),
+    ("forecast_features", series.forecast_features, series.FORECAST_FEATURES_SQL),
     ("unit_registry_current", u.unit_registry_current, u.UNIT_REGISTRY_CURRENT_SQL),
 ]
 
