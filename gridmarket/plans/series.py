@@ -107,17 +107,17 @@ def forecast_features(spark: SparkSession, root: str, horizon: int = 60) -> Data
         F.col("demand_last.TOTALDEMAND").alias("demand_last"), "demand_day", "demand_week")
 
 
-def _day_ahead(history: DataFrame, measure: str, issued_at: str, last_day: float) -> tuple[DataFrame, DataFrame]:
+def _day_ahead(history: DataFrame, measure: str, issued_at: str) -> tuple[DataFrame, DataFrame]:
     """Forecast per region and time of day, and the region's last value for times of day without one.
 
-    A forecast blends the last value at that time of day (``last_day`` of it)
-    with the median of the last seven days.
+    The forecast is the median at that time of day over the last seven days,
+    which price spikes hardly move.
     """
     rows = latest_series(history.where((F.col("SETTLEMENTDATE") <= ntz(issued_at)) & (F.col("LASTCHANGED") <= ntz(issued_at))), measure) \
         .where(F.col(measure).isNotNull())
     recent = rows.where(F.col("SETTLEMENTDATE") > minus_minutes(ntz(issued_at), 7 * DAY))
     by_time = recent.groupBy("REGIONID", _time_of_day("SETTLEMENTDATE").alias("time")).agg(
-        (F.max_by(measure, "SETTLEMENTDATE") * last_day + F.median(measure) * (1 - last_day)).alias(f"{measure}_time"))
+        F.median(measure).alias(f"{measure}_time"))
     return by_time, rows.groupBy("REGIONID").agg(F.max_by(measure, "SETTLEMENTDATE").alias(f"{measure}_last"))
 
 
@@ -137,8 +137,8 @@ def day_ahead_forecast_run(spark: SparkSession, root: str, issued_at: str = DEFA
     out = spark.range(1).select(ntz(issued_at).alias("issued_at"), F.explode(stamps).alias("SETTLEMENTDATE")) \
         .withColumn("REGIONID", F.explode(F.array(*[F.lit(r) for r in TARGET_REGIONS]))) \
         .withColumn("time", _time_of_day("SETTLEMENTDATE"))
-    for table, last_day in (("dispatch_price", 0.0), ("dispatch_region_sum", 0.5)):
-        by_time, last = _day_ahead(read_table(spark, root, table), MEASURE_COLUMN[table], issued_at, last_day)
+    for table in ("dispatch_price", "dispatch_region_sum"):
+        by_time, last = _day_ahead(read_table(spark, root, table), MEASURE_COLUMN[table], issued_at)
         out = out.join(by_time, ["REGIONID", "time"], "left").join(last, "REGIONID", "left")
     out = out.select("issued_at", *KEY, F.coalesce("RRP_time", "RRP_last").alias("rrp_forecast"),
                      F.coalesce("TOTALDEMAND_time", "TOTALDEMAND_last").alias("demand_forecast"))
