@@ -135,14 +135,17 @@ def unit_energy_daily(spark: SparkSession, root: str) -> DataFrame:
 def unit_ramp_max(spark: SparkSession, root: str) -> DataFrame:
     """Largest 5-minute rise and fall of each unit's output per day.
 
-    The previous reading is found by an equi-join on the stamp shifted by one
-    interval, partitioned by (unit, time), so a unit's history is never
-    held in one task.
+    Each reading is sent to its own stamp and to the next one, where the two
+    of a pair meet. So the telemetry is read once, and a unit's history is
+    never held in one task.
     """
     r = readings(spark, root).where(F.col("SCADAVALUE").isNotNull())
-    prev = r.select("DUID", plus_minutes("SETTLEMENTDATE", INTERVAL_MINUTES).alias("SETTLEMENTDATE"),
-                    F.col("SCADAVALUE").alias("_prev"))
-    pairs = r.join(prev, READING_KEY).withColumn("_chg", F.col("SCADAVALUE") - F.col("_prev"))
+    none = F.lit(None).cast("double")
+    sent = F.array(
+        F.struct("SETTLEMENTDATE", F.col("SCADAVALUE").alias("_now"), none.alias("_prev")),
+        F.struct(plus_minutes("SETTLEMENTDATE", INTERVAL_MINUTES).alias("SETTLEMENTDATE"), none.alias("_now"), F.col("SCADAVALUE").alias("_prev")))
+    pairs = r.select("DUID", F.inline(sent)).groupBy("DUID", "SETTLEMENTDATE").agg(
+        (F.max("_now") - F.max("_prev")).alias("_chg")).where(F.col("_chg").isNotNull())
     return pairs.groupBy("DUID", trading_date("SETTLEMENTDATE").alias("trading_date")).agg(
         F.max(F.greatest(F.col("_chg"), F.lit(0.0))).alias("max_ramp_up_mw"),
         F.max(F.greatest(-F.col("_chg"), F.lit(0.0))).alias("max_ramp_down_mw"),
