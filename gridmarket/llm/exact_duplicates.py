@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmarket.llm.tables import read_table, saved
+from gridmarket.llm.tables import keyed, read_table, saved
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 BLOCK_CHARS = 16384
@@ -91,23 +91,27 @@ def text_identities(docs: DataFrame, text: str = "text", *, block_chars: int = B
                     F.coalesce("name", F.lit(0)).alias("name")))
 
 
-def exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
+def exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", key: str | None = None, **options) -> DataFrame:
     """Group documents whose texts are equal but for white space, and choose the one to keep.
 
     Of each group the row with the most code points stays, then the smallest
     id (a null id comes last). Returns one row per row of ``docs``: ``doc_id``,
     ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``. If rows repeat
-    an id, all copies of the row that stays are marked as kept. Other columns
-    of ``docs`` are ignored, whatever their names.
+    an id, all copies of the row that stays are marked as kept, unless ``key``
+    names a column that tells all rows apart: then the smallest key stays alone,
+    and the result has the column ``key`` as well. Other columns of ``docs`` are
+    ignored, whatever their names.
     """
-    named = saved(text_identities(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")),
-                                  **options).select("doc.doc_id", "chars", "text_sha256", "width", "name"), "identities")
-    order = F.struct((-F.col("chars")).alias("chars"), F.col("doc_id").isNull().alias("last"), "doc_id")
+    own = (F.col(key) if key else F.lit(0)).alias("key")
+    named = saved(text_identities(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), own),
+                                  **options).select("doc.doc_id", "doc.key", "chars", "text_sha256", "width", "name"), "identities")
+    order = F.struct((-F.col("chars")).alias("chars"), F.col("doc_id").isNull().alias("last"), "doc_id", "key")
     groups = named.groupBy("width", "name").agg(F.min(order).alias("best"), F.count("*").alias("group_size"))
     return (named.join(groups, ["width", "name"])
             .select("doc_id", F.col("best.doc_id").alias("keep_id"), "group_size",
                     (F.col("doc_id").eqNullSafe(F.col("best.doc_id"))
-                     & (F.col("chars") == -F.col("best.chars"))).alias("kept"), "text_sha256"))
+                     & (F.col("chars") == -F.col("best.chars")) & (F.col("key") == F.col("best.key"))).alias("kept"),
+                    "text_sha256", *(["key"] if key else [])))
 
 
 def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,6 +120,7 @@ def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that :func:`exact_duplicates` keeps, with all their columns."""
-    kept = exact_duplicates(docs).filter("kept").select(F.col("doc_id").alias("_kept_id"))
-    return docs.join(kept.distinct(), docs["doc_id"].eqNullSafe(F.col("_kept_id")), "left_semi")
+    """One row of each group of equal texts with all its columns, whether ids repeat, are null or neither."""
+    rows = keyed(docs)
+    kept = exact_duplicates(rows.select("doc.doc_id", "doc.text", "key"), key="key").filter("kept").select("key")
+    return rows.join(kept, "key", "left_semi").select("doc.*")

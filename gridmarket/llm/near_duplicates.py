@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmarket.llm.graph import compare_within, components
-from gridmarket.llm.tables import read_table, saved
+from gridmarket.llm.tables import keyed, read_table, saved
 from gridmarket.llm.words import flat_text, mix, pieces, word_codes, word_spans
 
 SHINGLE_WORDS = 5
@@ -50,7 +50,7 @@ def shingle_sets(column: pa.Array) -> list[np.ndarray]:
     codes = word_codes(data, starts, ends)
     rows = np.zeros(len(codes), np.uint64)
     for k in range(SHINGLE_WORDS):
-        rows[:len(codes) - k] += codes[k:] * np.uint64(2 * k + 0x9E3779B97F4A7C15)
+        rows[:max(0, len(codes) - k)] += codes[k:] * np.uint64(2 * k + 0x9E3779B97F4A7C15)
     rows = mix(rows)
     sets = []
     for low, high in zip(first.tolist(), first[1:].tolist()):
@@ -135,16 +135,18 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .filter(100 * both >= SIMILARITY_PERCENT * (F.size("set") + F.size("other") - both)).select("a", "b"))
 
 
-def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", key: str | None = None) -> DataFrame:
     """Group documents linked by a shingle similarity of 0.75 or more.
 
     Returns one row per row of ``docs``: ``doc_id``, ``n_shingles``,
     ``component_id`` (the smallest id that links lead to) and ``kept`` (whether
     that is its own). Null, empty and blank texts have no shingles, link with
     nothing and are kept. Equal sets form one class, which is compared once.
-    Other columns are ignored.
+    All rows with the id that stays are marked as kept, unless ``key`` names a
+    column that tells all rows apart: then the smallest key stays alone, and the
+    result has the column ``key`` as well. Other columns are ignored.
     """
-    own = F.struct(F.col(doc_id).alias("doc_id"), F.xxhash64(F.lit(1), text).alias("m"), F.xxhash64(F.lit(2), text).alias("n"))
+    own = F.struct(F.col(doc_id).alias("doc_id"), (F.col(key) if key else F.lit(0)).alias("key"), F.xxhash64(F.lit(1), text).alias("m"), F.xxhash64(F.lit(2), text).alias("n"))
     texts = docs.select(F.col(text).alias("text"), own.alias("doc"))
     kind = texts.schema["doc"].dataType.simpleString()
     sketches = saved(texts.mapInArrow(_sketch, f"doc {kind}, n_shingles long, set_a long, set_b long, registers binary")
@@ -181,12 +183,14 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     found = saved(compare_within(members, _open_pairs, "a long, b long"), "pairs")
     groups = components(links.union(_confirmed(found, sets)))
 
-    rows = saved(sketches.select("doc.doc_id", *alike).join(classes, alike, "left")
+    rows = saved(sketches.select("doc.doc_id", "doc.key", *alike).join(classes, alike, "left")
                  .join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")), "rows")
-    names = rows.filter("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "key")
+    names = rows.filter("component is not null").groupBy("component").agg(F.min(order).alias("best"))
     return (rows.join(names, "component", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
-            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+            .select("doc_id", "n_shingles", F.coalesce("best.doc_id", "doc_id").alias("component_id"),
+                    (F.col("best").isNull() | F.col("doc_id").eqNullSafe(F.col("best.doc_id")) & (F.col("key") == F.col("best.key"))).alias("kept"),
+                    *(["key"] if key else [])))
 
 
 def _node_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,9 +200,10 @@ def _node_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each group of near duplicates, and all others, with all their columns."""
-    kept = near_duplicates(docs).filter("kept").select(F.col("doc_id").alias("_kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(F.col("_kept_id")), "left_semi")
+    """One row of each group of near duplicates, and all others, with all their columns; ids may repeat or be null."""
+    rows = keyed(docs)
+    kept = near_duplicates(rows.select("doc.doc_id", "doc.text", "key"), key="key").filter("kept").select("key")
+    return rows.join(kept, "key", "left_semi").select("doc.*")
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

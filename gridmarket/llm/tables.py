@@ -24,6 +24,12 @@ def saved(table: DataFrame, name: str) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
+def keyed(table: DataFrame) -> DataFrame:
+    """Save each row as a struct ``doc`` with a ``key`` of its own, so that rows with equal columns can be told apart."""
+    return saved(table.select(F.struct(*[F.col(f"`{c}`") for c in table.columns]).alias("doc"),
+                              F.monotonically_increasing_id().alias("key")), "keyed")
+
+
 def most_frequent(table: DataFrame, count: str, most: int) -> DataFrame:
     """The rows with the highest counts, at most ``most``; rows of one size class stay or go together.
 

@@ -72,6 +72,16 @@ def test_near_duplicates(docs, nothing):
     assert near_duplicates.near_duplicates(nothing).count() == 0
 
 
+def test_one_row_of_each_group_stays_when_ids_repeat(spark):
+    one, two = sentence("en", 60), sentence("de", 60)
+    rows = [(1, one), (1, one), (1, two), (2, two), (None, one), (None, "x y"), (None, "x y"), (None, "z"), (3, ""), (3, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    exact = [tuple(r) for r in exact_duplicates.drop_exact_duplicates(docs).collect()]
+    assert Counter(exact) == Counter([(1, one), (1, two), (None, "x y"), (None, "z"), (3, "")])
+    near = [tuple(r) for r in near_duplicates.drop_near_duplicates(docs).collect()]
+    assert Counter(near) == Counter([(1, one), (1, two), (None, "x y"), (None, "z"), (3, ""), (3, "")])
+
+
 def test_mix_meets_its_targets(docs, nothing):
     got = mixing.sample_mix(docs).toPandas()
     assert (got["size"] == [len(WORD.findall(TEXTS[i] or "")) for i in got.doc_id]).all()
