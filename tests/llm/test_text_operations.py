@@ -133,6 +133,14 @@ def test_base_scores_and_counts(docs, nothing):
     assert language_model.score_texts(nothing, nothing, keep="source").count() == 0
 
 
+def test_every_word_is_a_context(spark):
+    pairs = [(f"before{i}", f"after{i}") for i in range(40)]
+    training = spark.createDataFrame([(i, f"{a} {b}", "x") for i, (a, b) in enumerate(pairs * 5)], "doc_id long, text string, source string")
+    texts = [f"{a} {b}" for a, b in pairs] + [f"{a} {b}" for (a, _), (_, b) in zip(pairs, pairs[1:] + pairs[:1])]
+    got = by_id(language_model.score_texts(spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], training.schema), training, keep="source"))
+    assert all(got[i].score > got[i + 40].score + 1 for i in range(40))
+
+
 def test_license_spans(spark, nothing):
     rows = [(0, "Grüße. Released under the MIT License. End"), (1, "Licensed under the Apache Licence, Version 2.0."), (2, "the water is green"), (3, None)]
     got = by_id(licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")))
