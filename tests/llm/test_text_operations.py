@@ -149,6 +149,14 @@ def test_license_spans(spark, nothing):
     assert licenses.find_licenses(nothing).count() == 0
 
 
+def test_license_with_words_put_in(spark):
+    text = "This work is licensed under the terms of the GNU General Public License, version 3."
+    rows = [(0, text), (1, "Released under the Foo License."), (2, text.replace("3", "9"))]
+    got = by_id(licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert {i: (r.license, r.coverage) for i, r in got.items()} == {0: ("GPL-3.0", 1.0)}
+    assert text[got[0].span_start:got[0].span_end] == text[:-1]
+
+
 def test_url_rules(spark):
     urls = ["http://a.com/x", "http://Example.COM/en/1?q", "https://www.example.com/en/", "http://m.example.com/english", "ftp://b.net/fr/",
             "b.net/fr/", None, "", "http://example.com", "http://notexample.com/en/a#b"]
