@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from gridmarket.llm import (bpe, embedding_links, exact_duplicates, language, language_model, licenses, mixing,
+from gridmarket.llm import (bpe, embedding_links, exact_duplicates, language, language_model, license_notices, licenses, mixing,
                             near_duplicates, quality, url_rules)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -153,10 +153,22 @@ def test_license_with_words_put_in(spark):
     text = "This work is licensed under the terms of the GNU General Public License, version 3."
     rows = [(0, text), (1, "Released under the Foo License."), (2, text.replace("3", "9"))]
     got = by_id(licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")))
-    assert {i: (r.license, r.coverage) for i, r in got.items()} == {0: ("GPL-3.0", 1.0)}
+    assert {i: (r.license, r.coverage) for i, r in got.items()} == {0: ("GPL-3.0", 1.0), 2: ("GPL", 1.0)}
     assert text[got[0].span_start:got[0].span_end] == text[:-1]
 
 
+def test_common_licenses(spark):
+    own = dict(license_notices.notices())  # the last notice of each license is its full text, if there is one
+    texts = {name: own[name] for name in ("BSD-2-Clause", "BSD-3-Clause", "MIT", "ISC", "MPL-2.0", "GPL-3.0", "LGPL-2.1")}
+    texts |= {"CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+              "GPL-2.0": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as "
+                         "published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
+              "BSD": "Released under the BSD License."}
+    rows = [(i, f"water {text} green") for i, text in enumerate(texts.values())]
+    got = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license, r.coverage) for r in got) == [(i, name, 1.0) for i, name in enumerate(texts)]
+
+
 def test_url_rules(spark):
     urls = ["http://a.com/x", "http://Example.COM/en/1?q", "https://www.example.com/en/", "http://m.example.com/english", "ftp://b.net/fr/",
             "b.net/fr/", None, "", "http://example.com", "http://notexample.com/en/a#b"]
