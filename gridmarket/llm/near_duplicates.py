@@ -26,6 +26,8 @@ from gridmarket.llm.tables import keyed, read_table, saved
 from gridmarket.llm.words import flat_text, mix, pieces, word_codes, word_spans
 
 SHINGLE_WORDS = 5
+#: A random odd factor for each place in a shingle, so that the order of its words counts.
+PLACES = np.random.default_rng(23).integers(0, 1 << 63, SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 SIMILARITY_PERCENT = 75
 BANDS, BAND_REGISTERS = 42, 6
 BANDED = BANDS * BAND_REGISTERS
@@ -50,15 +52,15 @@ def shingle_sets(column: pa.Array) -> list[np.ndarray]:
     codes = word_codes(data, starts, ends)
     rows = np.zeros(len(codes), np.uint64)
     for k in range(SHINGLE_WORDS):
-        rows[:max(0, len(codes) - k)] += codes[k:] * np.uint64(2 * k + 0x9E3779B97F4A7C15)
+        rows[:max(0, len(codes) - k)] += codes[k:] * PLACES[k]
     rows = mix(rows)
     sets = []
     for low, high in zip(first.tolist(), first[1:].tolist()):
         if high - low >= SHINGLE_WORDS:
             sets.append(np.unique(rows[low:high - SHINGLE_WORDS + 1]))
         else:
-            whole = sum((int(c) * (2 * k + 3) for k, c in enumerate(codes[low:high])), high - low) % (1 << 64)
-            sets.append(mix(np.array([whole], np.uint64)) if high > low else codes[:0])
+            whole = (codes[low:high] * PLACES[:high - low]).sum(keepdims=True) + np.uint64(high - low)
+            sets.append(mix(whole) if high > low else codes[:0])
     return sets
 
 

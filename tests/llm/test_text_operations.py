@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from gridmarket.llm import (bpe, embedding_links, exact_duplicates, language, language_model, license_notices, licenses, mixing,
@@ -72,6 +73,12 @@ def test_near_duplicates(docs, nothing):
     assert near_duplicates.near_duplicates(nothing).count() == 0
 
 
+def test_shingles_tell_the_order_of_words():
+    for one, two in (("a b b a x", "b a a b x"), ("a b b a", "b a a b")):
+        first, second = near_duplicates.shingle_sets(pa.array([one, two]))
+        assert len(first) == len(second) == 1 and first[0] != second[0]
+
+
 def test_one_row_of_each_group_stays_when_ids_repeat(spark):
     one, two = sentence("en", 60), sentence("de", 60)
     rows = [(1, one), (1, one), (1, two), (2, two), (None, one), (None, "x y"), (None, "x y"), (None, "z"), (3, ""), (3, "")]
