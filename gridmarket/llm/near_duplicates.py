@@ -35,8 +35,8 @@ REGISTERS = 2 * BANDED
 MANTISSA_BITS = 10
 #: Chance that unequal minima share a register: equal zeros in a third of cases, then equal bits.
 COLLISION = 1 / 3 / (1 << MANTISSA_BITS)
-#: Estimates this far below the wanted similarity are still confirmed: three standard errors.
-ESTIMATE_MARGIN = 3 * (0.75 * 0.25 / REGISTERS) ** 0.5
+#: Estimates this far below the wanted similarity are still confirmed: five standard errors.
+ESTIMATE_MARGIN = 5 * (0.75 * 0.25 / REGISTERS) ** 0.5
 ROUGH_MARGIN = 0.2
 LEAST_ESTIMATE = SIMILARITY_PERCENT / 100 - ESTIMATE_MARGIN
 

@@ -79,6 +79,12 @@ def test_shingles_tell_the_order_of_words():
         assert len(first) == len(second) == 1 and first[0] != second[0]
 
 
+def test_low_estimates_are_still_confirmed():
+    one = np.zeros(near_duplicates.REGISTERS, np.uint16)
+    two = (np.arange(len(one)) >= 0.67 * len(one)).astype(np.uint16)  # four standard errors under a similarity of 0.75
+    assert near_duplicates.similar(one, two)
+
+
 def test_one_row_of_each_group_stays_when_ids_repeat(spark):
     one, two = sentence("en", 60), sentence("de", 60)
     rows = [(1, one), (1, one), (1, two), (2, two), (None, one), (None, "x y"), (None, "x y"), (None, "z"), (3, ""), (3, "")]
