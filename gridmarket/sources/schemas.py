@@ -75,6 +75,13 @@ BID_OFFER = T.StructType([
     T.StructField("SOURCE_FILE", T.StringType()),
 ])
 
+UNIT_METER = T.StructType([
+    T.StructField("SETTLEMENTDATE", TS),
+    T.StructField("DUID", T.StringType()),
+    T.StructField("ENERGY_MWH", T.DoubleType()),
+    T.StructField("LASTCHANGED", TS),
+])
+
 TABLES: dict[str, T.StructType] = {
     "dispatch_price": DISPATCH_PRICE,
     "dispatch_region_sum": DISPATCH_REGION_SUM,
@@ -82,6 +89,7 @@ TABLES: dict[str, T.StructType] = {
     "unit_scada": UNIT_SCADA,
     "report_lines": REPORT_LINES,
     "bid_offer": BID_OFFER,
+    "unit_meter": UNIT_METER,
 }
 
 # Name of each interval table's time column.
@@ -90,6 +98,7 @@ TIME_COLUMN = {
     "dispatch_region_sum": "SETTLEMENTDATE",
     "unit_scada": "SETTLEMENTDATE",
     "bid_offer": "SETTLEMENTDATE",
+    "unit_meter": "SETTLEMENTDATE",
 }
 
 # The measure column of each regional table.
