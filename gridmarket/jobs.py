@@ -6,8 +6,9 @@ Each job takes a session and the folder holding the market tables
 
 from __future__ import annotations
 
-from gridmarket.plans import bids, dispatch, models, prices, quality, reports, series, stores, units
-from gridmarket.streaming import jobs as streaming
+from gridmarket.plans import (bids, dispatch, history, meters, models, price_summaries, prices, quality, reports, series,
+                              stores, units)
+from gridmarket.streaming import jobs as streaming, silence
 
 JOBS = {
     # merged price and demand export and its parts
@@ -66,6 +67,15 @@ JOBS = {
     "unit_market_value_daily": units.unit_market_value_daily,
     "distinct_units_approx": units.distinct_units_approx,
     "unit_registry_current": units.unit_registry_current,
+    "energy_cube_monthly": units.energy_cube_monthly,
+    # what held when
+    "registry_timeline": history.registry_timeline,
+    "price_publication_history": history.price_publication_history,
+    "price_quantile_store": price_summaries.price_quantile_store,
+    # settlement meters
+    "copied_meter_days": meters.copied_meter_days,
+    "unit_capacity_changes": meters.unit_capacity_changes,
+    "units_missing_together": meters.units_missing_together,
     # offered capacity
     "unit_bid_availability": bids.unit_bid_availability,
     "region_supply_margin": bids.region_supply_margin,
@@ -89,6 +99,7 @@ JOBS = {
     "stream_price_alerts": streaming.stream_price_alerts,
     "stream_report_ingest": streaming.stream_report_ingest,
     "stream_unit_latest_state": streaming.stream_unit_latest_state,
+    "stream_silent_units": silence.stream_silent_units,
     # model inputs and day-ahead forecasts
     "complete_price_demand": series.complete_price_demand,
     "forecast_features": series.forecast_features,

@@ -11,6 +11,8 @@ only after checking its size and otherwise salts the join by time.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -212,6 +214,24 @@ def participant_energy_monthly(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce(F.sum("_e"), F.lit(0.0)).alias("energy_mwh"), F.count(F.lit(1)).alias("n_units"))
 
 
+def energy_cube_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly energy by region, fuel and participant, with the totals over each of them and over all.
+
+    Readings are summed per unit and month first, so only these few rows are
+    repeated for the eight levels. A second step per level and unit counts a
+    unit once where it changed its owner, fuel or region within the month.
+    """
+    levels = ["REGIONID", "FUELTYPE", "PARTICIPANTID"]
+    v = versioned_readings(spark, root, levels)
+    per_unit = v.groupBy(trading_month("SETTLEMENTDATE").alias("month"), "DUID", *levels).agg(F.sum(energy()).alias("_e"))
+    sets = [["month", "DUID", *kept] for n in range(4) for kept in combinations(levels, n)]
+    flags = ["all_regions", "all_fuels", "all_participants"]
+    totalled = [F.grouping(c).cast("boolean").alias(flag) for c, flag in zip(levels, flags)]
+    cube = per_unit.groupingSets(sets, "month", "DUID", *levels).agg(F.sum("_e").alias("_e"), *totalled)
+    return cube.groupBy("month", *levels, *flags).agg(
+        F.coalesce(F.sum("_e"), F.lit(0.0)).alias("energy_mwh"), F.count(F.lit(1)).alias("n_units"))
+
+
 def _unit_mw_by_region(v: DataFrame, name: str) -> DataFrame:
     return v.where(F.col("SCADAVALUE").isNotNull()).groupBy("SETTLEMENTDATE", "REGIONID").agg(
         F.sum("SCADAVALUE").alias(name))
@@ -387,6 +407,12 @@ SELECT PARTICIPANTID, {_MONTH} AS month, coalesce(sum(SCADAVALUE * 5.0 / 60), 0)
        count(DISTINCT DUID) AS n_units
 FROM {_V} v GROUP BY 1, 2"""
 
+ENERGY_CUBE_MONTHLY_SQL = f"""
+SELECT {_MONTH} AS month, REGIONID, FUELTYPE, PARTICIPANTID, grouping(REGIONID) = 1 AS all_regions,
+       grouping(FUELTYPE) = 1 AS all_fuels, grouping(PARTICIPANTID) = 1 AS all_participants,
+       coalesce(sum(SCADAVALUE * 5.0 / 60), 0) AS energy_mwh, count(DISTINCT DUID) AS n_units
+FROM {_V} v GROUP BY {_MONTH}, CUBE (REGIONID, FUELTYPE, PARTICIPANTID)"""
+
 GENERATION_VS_DEMAND_SQL = f"""
 WITH u AS (SELECT SETTLEMENTDATE, REGIONID, sum(SCADAVALUE) AS unit_mw FROM {_V} v
            WHERE SCADAVALUE IS NOT NULL GROUP BY 1, 2)

@@ -56,6 +56,7 @@ CASES = [
     ("region_supply_margin", bids.region_supply_margin, bids.REGION_SUPPLY_MARGIN_SQL),
     ("complete_price_demand", series.complete_price_demand, series.COMPLETE_PRICE_DEMAND_SQL),
     ("forecast_features", series.forecast_features, series.FORECAST_FEATURES_SQL),
+    ("energy_cube_monthly", u.energy_cube_monthly, u.ENERGY_CUBE_MONTHLY_SQL),
     ("unit_registry_current", u.unit_registry_current, u.UNIT_REGISTRY_CURRENT_SQL),
 ]
 
