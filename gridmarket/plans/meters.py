@@ -15,7 +15,7 @@ from gridmarket.operators.closed_sets import closed_frequent_sets
 from gridmarket.operators.joins import lookup_join
 from gridmarket.operators.runs import dense_index
 from gridmarket.operators.versions import latest_per_key
-from gridmarket.sources.tables import read_table
+from gridmarket.sources.tables import read_table, stored
 
 METER_MINUTES = 30
 LEAST_SIMILARITY = 0.8
@@ -50,8 +50,8 @@ def similar_days(values: DataFrame, least: float = LEAST_SIMILARITY, distinct_va
     days = rated.groupBy("DUID", "day").agg(F.sort_array(F.collect_list(F.struct("often", "time", "value"))).alias("_all"))
     # The small amount guards against a product such as 0.8 x 45 that comes out just above the whole number.
     shown = F.size("_all") - F.ceil(F.size("_all") * F.lit(least) - 1e-9) + 1
-    days = days.select("DUID", "day", F.transform("_all", lambda r: F.struct(r["time"], r["value"])).alias("readings"),
-                       F.filter(F.slice("_all", F.lit(1), shown.cast("int")), lambda r: r["often"] > 1).alias("_rare"))
+    days = stored(days.select("DUID", "day", F.transform("_all", lambda r: F.struct(r["time"], r["value"])).alias("readings"),
+                              F.filter(F.slice("_all", F.lit(1), shown.cast("int")), lambda r: r["often"] > 1).alias("_rare")), "unit-days")
     rare = days.select("DUID", "day", F.explode("_rare").alias("_r")).select("DUID", "day", "_r.time", "_r.value")
     one, two = (rare.select(F.col("DUID").alias(f"duid_{s}"), F.col("day").alias(f"day_{s}"), "time", "value") for s in "ab")
     pairs = one.join(two, ["time", "value"]).where("duid_a < duid_b").select("duid_a", "day_a", "duid_b", "day_b").distinct()

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from gridmarket.functions.time import ntz, month_start
 from gridmarket.operators.filters import filter_time_range, filter_values
+from gridmarket.session import work_dir
 from gridmarket.sources.schemas import TABLES, TIME_COLUMN
 
 
@@ -28,6 +29,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(root, name))
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a table that several later steps use to the shared checkpoint folder, and read it back."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def scan_table(df: DataFrame, start: str, end: str, columns: Sequence[str],
                filters: Mapping[str, Iterable] | None = None,
                time_col: str = "SETTLEMENTDATE", closed: str = "right") -> DataFrame:

@@ -12,8 +12,6 @@ state survives restarts and a batch that is replayed leaves it as it is.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,24 +30,26 @@ RUNS = T.StructType([
 ALARM_COLUMNS = ["DUID", "last_seen", "alarm_at", "cleared_at"]
 
 
-def join_runs(runs: DataFrame, silence: int, keys: Sequence[str] = ("DUID",)) -> DataFrame:
-    """Join the runs of each key that are at most ``silence`` minutes apart or overlap."""
-    before = Window.partitionBy(*keys).orderBy("first_seen", "last_seen")
+def join_runs(runs: DataFrame, silence: int) -> DataFrame:
+    """Join the runs of each unit that are at most ``silence`` minutes apart or overlap."""
+    before = Window.partitionBy("DUID").orderBy("first_seen", "last_seen")
     reached = F.max("last_seen").over(before.rowsBetween(Window.unboundedPreceding, -1))
     is_new = F.when(F.col("first_seen") <= plus_minutes(reached, silence), 0).otherwise(1)
     return (runs.withColumn("_new", is_new).withColumn("_run", F.sum("_new").over(before.rowsBetween(Window.unboundedPreceding, 0)))
-            .groupBy(*keys, "_run").agg(F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")).drop("_run"))
+            .groupBy("DUID", "_run").agg(F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")).drop("_run"))
 
 
 def telemetry_runs(rows: DataFrame, silence: int) -> DataFrame:
     """The runs of each unit in telemetry rows.
 
-    Copies collapse first, then each day gives a few runs, and only these are
-    joined over days; no task holds all stamps of a unit.
+    Each unit's distinct stamps of a day come together (288 at most on the
+    five-minute grid) and give a few runs; only these are joined over days.
     """
-    stamps = rows.select("DUID", F.to_date("SETTLEMENTDATE").alias("_day"), F.col("SETTLEMENTDATE").alias("first_seen"),
-                         F.col("SETTLEMENTDATE").alias("last_seen")).distinct()
-    return join_runs(join_runs(stamps, silence, ["DUID", "_day"]), silence).select(*RUNS.fieldNames())
+    days = rows.groupBy("DUID", F.to_date("SETTLEMENTDATE").alias("_day")).agg(F.sort_array(F.collect_set("SETTLEMENTDATE")).alias("_stamps"))
+    starts = F.filter("_stamps", lambda t, i: F.coalesce(t > plus_minutes(F.get("_stamps", i - 1), silence), F.lit(True)))
+    ends = F.filter("_stamps", lambda t, i: F.coalesce(F.get("_stamps", i + 1) > plus_minutes(t, silence), F.lit(True)))
+    runs = days.select("DUID", F.inline(F.arrays_zip(starts.alias("first_seen"), ends.alias("last_seen"))))
+    return join_runs(runs.toDF(*RUNS.fieldNames()), silence).select(*RUNS.fieldNames())
 
 
 def silent_periods(runs: DataFrame, silence: int) -> DataFrame:
