@@ -274,7 +274,7 @@ def _with_tokens(docs: DataFrame, tokenizer: str, text: str, keep: list[str] | N
             ids, offsets = pairs.encode(batch.column(0).to_pylist(), lexicon)
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], *columns(pairs, ids, offsets)], [*keep, *added.names])
 
-    rows = docs.select(F.col(text).alias("_text"), *keep)
+    rows = docs.select(F.col(text).alias("_text"), *[F.col(f"`{c}`") for c in keep])
     return rows.mapInArrow(run, StructType(rows.schema.fields[1:] + added.fields))
 
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmarket.llm.tables import keyed, read_table, saved
+from gridmarket.llm.tables import passing_tables, read_table, row_key, rows_with_keys, saved
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 BLOCK_CHARS = 16384
@@ -98,8 +98,8 @@ def exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     id (a null id comes last). Returns one row per row of ``docs``: ``doc_id``,
     ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``. If rows repeat
     an id, all copies of the row that stays are marked as kept, unless ``key``
-    names a column that tells all rows apart: then the smallest key stays alone,
-    and the result has the column ``key`` as well. Other columns of ``docs`` are
+    names a column that tells unlike rows apart: then only rows with the smallest key
+    stay, and the result has the column ``key`` as well. Other columns of ``docs`` are
     ignored, whatever their names.
     """
     own = (F.col(key) if key else F.lit(0)).alias("key")
@@ -121,6 +121,7 @@ def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """One row of each group of equal texts with all its columns, whether ids repeat, are null or neither."""
-    rows = keyed(docs)
-    kept = exact_duplicates(rows.select("doc.doc_id", "doc.text", "key"), key="key").filter("kept").select("key")
-    return rows.join(kept, "key", "left_semi").select("doc.*")
+    with passing_tables(docs.sparkSession):
+        groups = exact_duplicates(docs.select("doc_id", "text", row_key(docs).alias("key")), key="key")
+        kept = saved(groups.filter("kept").select("key"), "kept", lasting=True)
+    return rows_with_keys(docs, kept)

@@ -37,18 +37,21 @@ def components(edges: DataFrame) -> DataFrame:
     return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).union(stars.select("b", "b").distinct())
 
 
-def compare_within(members: DataFrame, compare: Callable[[pa.Table, np.ndarray], pa.Table], schema: str) -> DataFrame:
+def compare_within(members: DataFrame, compare: Callable[[pa.Table, np.ndarray], pa.Table], schema: str, details: DataFrame | None = None) -> DataFrame:
     """Let ``compare`` see every two rows of each group (column ``key``) together at least once.
 
     Groups beyond ``BLOCK_ROWS`` rows are cut into blocks, and each pair of
     blocks is a piece of work of its own. ``compare`` gets the rows of one
-    piece and, for each row, its block.
+    piece and, for each row, its block. ``details`` holds columns per ``node`` that
+    are wide, so they are joined last and move once per piece.
     """
     sizes = members.groupBy("key").agg(F.count("*").alias("size")).filter("size > 1")
     blocks = F.ceil(F.col("size") / BLOCK_ROWS).cast("int")
     rows = (members.join(sizes, "key").withColumn("block", F.pmod(F.xxhash64(F.lit(3), "node"), blocks).cast("int"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
             .withColumn("piece", F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other"))).drop("size", "other"))
+    if details is not None:
+        rows = rows.join(details, "node")
     slots = max(1, sizes.agg(F.sum(F.col("size") * blocks)).first()[0] or 0) // SLOT_ROWS + 1
 
     def run(table: pa.Table) -> pa.Table:

@@ -89,7 +89,7 @@ def identify_languages(docs: DataFrame, langs: list[str], table: np.ndarray, tex
     model = docs.sparkSession.sparkContext.broadcast((langs, table))
     docs = docs.drop("lang_pred", "score")
     keep = [c for c in docs.columns if keep is None or c in keep]
-    docs = docs.select(F.col(text).alias("_text"), *keep)
+    docs = docs.select(F.col(text).alias("_text"), *[F.col(f"`{c}`") for c in keep])
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, weights = model.value

@@ -103,12 +103,16 @@ def sample_mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sour
 
 
 def mix_documents(docs: DataFrame, **options) -> DataFrame:
-    """The documents of the mix: each row of ``docs`` as often as :func:`sample_mix` takes it."""
+    """The documents of the mix with all their columns: each row of ``docs`` as often as :func:`sample_mix` takes it.
+
+    Rows without words are taken like any other; rows that repeat an id, source and size share one decision.
+    """
     mix = (sample_mix(docs, **options).filter("copies > 0")
-           .select(F.struct("doc_id", "source", "size").alias("_key"), "copies").distinct())
-    key = F.struct("doc_id", "source", word_count(F.col("text")).alias("size"))
-    return (docs.join(mix, key.eqNullSafe(F.col("_key")))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*[docs[c] for c in docs.columns]))
+           .select(F.struct("doc_id", "source", "size").alias("taken"), "copies").distinct())
+    rows = docs.select(F.struct("doc_id", "source", word_count(F.col("text")).alias("size")).alias("key"),
+                       F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
+    return (rows.join(mix, F.col("key").eqNullSafe(F.col("taken")))
+            .select("doc", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*"))
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

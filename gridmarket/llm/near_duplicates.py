@@ -9,7 +9,8 @@ chance, estimates their similarity, and the full sets confirm it.
 Groups of near copies can be large, so candidates are not all confirmed. First
 each document is compared with the hub of each band: the one that shares most
 bands with others, so the most typical of its group. After that only documents
-that are still in different components are compared with each other.
+that are still in different components are compared with each other, group by
+group, and each group returns only the links that join components.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmarket.llm.graph import compare_within, components
-from gridmarket.llm.tables import keyed, read_table, saved
+from gridmarket.llm.tables import passing_tables, read_table, row_key, rows_with_keys, saved
 from gridmarket.llm.words import flat_text, mix, pieces, word_codes, word_spans
 
 SHINGLE_WORDS = 5
@@ -103,16 +104,20 @@ def _similar_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield batch.select([0, 1]).filter(pa.array(similar(one, two), pa.bool_()))
 
 
-def _open_pairs(part: pa.Table, block: np.ndarray) -> pa.Table:
-    """Similar pairs of one band's group whose documents are in different components.
+def _open_links(part: pa.Table, block: np.ndarray) -> pa.Table:
+    """Links between documents of one band's group that are in different components.
 
-    A pair that agrees in several bands is reported by the first of them only.
+    Similar registers make a pair a candidate, and the full sets decide. Components
+    that a link joins count as one from then on, so there are fewer links than
+    documents. A pair that agrees in several bands is compared in the first of them only.
     """
-    node, component = part["node"].to_numpy(), part["component"].to_numpy()
+    node, component = part["node"].to_numpy(), part["component"].to_numpy().copy()
     rows = np.frombuffer(b"".join(part["registers"].to_pylist()), np.uint16).reshape(-1, REGISTERS)
     band, across = part["band"].to_numpy(), len(block) > 0 and block.min() != block.max()
     some = np.ascontiguousarray(rows[:, ::8])  # an eighth of the registers rules most pairs out
-    found = [np.zeros((0, 2), np.int64)]
+    sets = part["set"].combine_chunks()
+    stops, codes = sets.offsets.to_numpy(), sets.values.to_numpy() if len(node) else None
+    size, found = np.diff(stops), []
     for i in range(len(node) - 1):
         open_ = component[i + 1:] != component[i]
         if across:
@@ -124,8 +129,16 @@ def _open_pairs(part: pa.Table, block: np.ndarray) -> pa.Table:
         others = others[similar(rows[others], rows[i])]
         agree = (rows[others, :BANDED] == rows[i, :BANDED]).reshape(-1, BANDS, BAND_REGISTERS).all(-1)
         others = others[agree.argmax(1) == band[i]] if len(others) else others
-        found.append(np.column_stack([np.minimum(node[others], node[i]), np.maximum(node[others], node[i])]))
-    a, b = np.concatenate(found).T
+        own = codes[stops[i]:stops[i + 1]]
+        for j in others.tolist():
+            if component[i] != component[j]:
+                theirs = codes[stops[j]:stops[j + 1]]
+                at = np.minimum(np.searchsorted(theirs, own), len(theirs) - 1)
+                both = np.count_nonzero(theirs[at] == own)
+                if 100 * both >= SIMILARITY_PERCENT * (size[i] + size[j] - both):
+                    found.append((node[i], node[j]))
+                    component[component == component[j]] = component[i]
+    a, b = np.array(found, np.int64).reshape(-1, 2).T
     return pa.table({"a": a, "b": b})
 
 
@@ -145,7 +158,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     that is its own). Null, empty and blank texts have no shingles, link with
     nothing and are kept. Equal sets form one class, which is compared once.
     All rows with the id that stays are marked as kept, unless ``key`` names a
-    column that tells all rows apart: then the smallest key stays alone, and the
+    column that tells unlike rows apart: then only rows with the smallest key stay, and the
     result has the column ``key`` as well. Other columns are ignored.
     """
     own = F.struct(F.col(doc_id).alias("doc_id"), (F.col(key) if key else F.lit(0)).alias("key"), F.xxhash64(F.lit(1), text).alias("m"), F.xxhash64(F.lit(2), text).alias("n"))
@@ -155,35 +168,34 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                      .withColumn("row", F.monotonically_increasing_id()), "sketches")
     alike = ["n_shingles", "set_a", "set_b"]
     classes = saved(sketches.filter("n_shingles > 0").groupBy(*alike).agg(F.min("row").alias("node")), "classes")
-    nodes = saved(sketches.join(classes.select(F.col("node").alias("row")), "row")
-                  .select(F.col("row").alias("node"), "doc", "n_shingles", "registers"), "nodes")
 
     width = 2 * BAND_REGISTERS
-    bands = (nodes.select("node", "registers", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("band"))
-             .select("node", "band", F.xxhash64("band", F.expr(f"substring(registers, band * {width} + 1, {width})")).alias("key")))
+    band_keys = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda b: F.xxhash64(b, F.substring("registers", b * width + 1, F.lit(width))))
+    bands = (sketches.filter("n_shingles > 0").select(F.col("row").alias("node"), band_keys.alias("keys"))
+             .join(classes.select("node"), "node").select("node", F.posexplode("keys").alias("band", "key")))
     sizes = bands.groupBy("key").agg(F.count("*").alias("size")).filter("size > 1")
     shared = saved(bands.join(sizes, "key"), "shared")
     typical = shared.groupBy("node").agg(F.sum("size").alias("weight"))
     hubs = (shared.join(typical, "node").groupBy("key").agg(F.max(F.struct("weight", "node")).alias("hub"))
             .select("key", F.col("hub.node").alias("hub")))
 
-    # Only texts that share a band with another one are read again for their full sets.
-    wanted = shared.select("node").distinct().join(nodes.select("node", "doc"), "node")
-    sets = saved(texts.join(wanted, "doc").select("text", "node").mapInArrow(_node_sets, "node long, set array<long>")
-                 .dropDuplicates(["node"]), "sets")
+    # Only texts that share a band with another one are read again for their full sets, and only their registers are needed from here on.
+    wanted = typical.select("node").join(sketches.select(F.col("row").alias("node"), "doc", "n_shingles", "registers"), "node")
+    nodes = saved(texts.join(wanted, "doc").select("text", "node", "n_shingles", "registers")
+                  .mapInArrow(_node_sets, "node long, n_shingles long, registers binary, set array<long>").dropDuplicates(["node"]), "nodes")
     side = lambda name, row: nodes.select(F.col("node").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("registers").alias(row))
     pairs = (shared.join(hubs, "key").filter("node <> hub").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
              .join(side("a", "one"), "a").join(side("b", "two"), "b")
              .filter(100 * F.least("n_a", "n_b") >= SIMILARITY_PERCENT * F.greatest("n_a", "n_b"))
              .select("a", "b", "one", "two").mapInArrow(_similar_pairs, "a long, b long"))
-    links = saved(_confirmed(pairs, sets), "links")
+    links = saved(_confirmed(pairs, nodes), "links")
 
     placed = (shared.select("key", "band", "node").join(components(links), "node", "left")
               .withColumn("component", F.coalesce("component", "node")))
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    members = saved(placed.join(mixed.select("key"), "key").join(nodes.select("node", "registers"), "node"), "members")
-    found = saved(compare_within(members, _open_pairs, "a long, b long"), "pairs")
-    groups = components(links.union(_confirmed(found, sets)))
+    members = saved(placed.join(mixed.select("key"), "key"), "members")
+    found = compare_within(members, _open_links, "a long, b long", nodes.select("node", "registers", "set"))
+    groups = components(links.union(saved(found, "links")))
 
     rows = saved(sketches.select("doc.doc_id", "doc.key", *alike).join(classes, alike, "left")
                  .join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")), "rows")
@@ -197,15 +209,17 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
 def _node_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in pieces(batches, 0):
-        sets = [s.view(np.int64) for s in shingle_sets(batch.column(0))]
-        yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(sets, pa.list_(pa.int64()))], ["node", "set"])
+        sets = [np.sort(s.view(np.int64)) for s in shingle_sets(batch.column(0))]
+        yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(sets, pa.list_(pa.int64()))], ["node", "n_shingles", "registers", "set"])
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """One row of each group of near duplicates, and all others, with all their columns; ids may repeat or be null."""
-    rows = keyed(docs)
-    kept = near_duplicates(rows.select("doc.doc_id", "doc.text", "key"), key="key").filter("kept").select("key")
-    return rows.join(kept, "key", "left_semi").select("doc.*")
+    with passing_tables(docs.sparkSession):
+        groups = near_duplicates(docs.select("doc_id", "text", row_key(docs).alias("key")), key="key")
+        kept = saved(groups.filter("kept and n_shingles > 0").select("key"), "kept", lasting=True)
+    has_words = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    return rows_with_keys(docs, kept).union(docs.filter(~has_words))
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

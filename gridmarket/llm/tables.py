@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmarket.session import work_dir
@@ -13,21 +16,45 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def saved(table: DataFrame, name: str) -> DataFrame:
+def saved(table: DataFrame, name: str, *, lasting: bool = False) -> DataFrame:
     """Write a table to the shared checkpoint folder and read it back.
 
     Later steps then start from files that every executor can read, so a lost
-    executor costs only its own tasks.
+    executor costs only its own tasks. Inside :func:`passing_tables` the files go
+    at the end of the block, unless they are ``lasting``.
     """
     path = work_dir(table.sparkSession, name)
+    if _passing and not lasting:
+        _passing[-1].append(path)
     table.write.parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
-def keyed(table: DataFrame) -> DataFrame:
-    """Save each row as a struct ``doc`` with a ``key`` of its own, so that rows with equal columns can be told apart."""
-    return saved(table.select(F.struct(*[F.col(f"`{c}`") for c in table.columns]).alias("doc"),
-                              F.monotonically_increasing_id().alias("key")), "keyed")
+_passing: list[list[str]] = []
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that are saved in this block when it ends; what is read from them must be saved as lasting by then."""
+    _passing.append([])
+    try:
+        yield
+    finally:
+        for path in map(spark.sparkContext._jvm.org.apache.hadoop.fs.Path, _passing.pop()):
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def row_key(docs: DataFrame) -> Column:
+    """A 128-bit code of each row's columns, the same for equal rows only and whenever it is computed."""
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    values = [*columns, F.concat(*[F.col(f"`{c}`").isNull().cast("string") for c in docs.columns])]
+    return F.struct(F.xxhash64(F.lit(5), *values).alias("a"), F.xxhash64(F.lit(6), *values).alias("b"))
+
+
+def rows_with_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each :func:`row_key` in the column ``key`` of ``keys``."""
+    rows = docs.select(row_key(docs).alias("key"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
+    return rows.join(keys, "key", "left_semi").groupBy("key").agg(F.first("doc").alias("doc")).select("doc.*")
 
 
 def most_frequent(table: DataFrame, count: str, most: int) -> DataFrame:
