@@ -1,7 +1,8 @@
 """From raw documents to token ids: the stages of the training corpus.
 
 Each stage takes the documents that the one before kept, and returns them with
-the columns of ``documents``; the last one returns token ids.
+all their columns, whatever these are called; the last one returns token ids.
+Ids may be null or repeat, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -16,12 +17,14 @@ from gridmarket.llm.tables import read_table, saved
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without a recognisable language, and fill in languages that are missing.
 
-    If no document names its language, nothing can be learned and all stay.
+    Null and empty texts and those without a letter go. If no document names its
+    language, nothing can be learned and all stay.
     """
     langs, table = language.learn_languages(docs)
     if not langs:
         return docs
-    found = language.identify_languages(docs.select("text", F.struct(*docs.columns).alias("doc")), langs, table, keep=["doc"])
+    rows = docs.select("text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
+    found = language.identify_languages(rows, langs, table, keep=["doc"])
     return (found.filter(F.col("lang_pred") != language.UNDETERMINED)
             .select(*[F.coalesce("doc.lang", "lang_pred").alias(c) if c == "lang" else F.col(f"doc.`{c}`") for c in docs.columns]))
 
