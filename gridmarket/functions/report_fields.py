@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# A comma that is followed by an even number of quotes up to the end of the
-# line lies outside any quoted field.
-_FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One field: text without commas and quotes, and quoted parts that may hold
+# both. A quote that is never closed is an ordinary character.
+_FIELD = r'(?:[^,"]++|"[^"]*+"|"(?=[^"]*$))*+'
 _TIMESTAMP_TEXT = r"^\d{4}/\d{2}/\d{2} \d{2}:\d{2}:\d{2}$"
 _INTEGER_TEXT = r"^[+-]?\d+$"
 _NUMBER_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
@@ -32,8 +32,23 @@ def unquote(field: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """The line's fields as an array of strings, quotes removed."""
-    raw = F.split(strip_line_end(line), _FIELD_SEPARATOR, -1)
-    return F.transform(raw, unquote)
+    line = strip_line_end(line)
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), F.lit(1))
+    return F.when(line.contains('"'), F.transform(quoted, unquote)).otherwise(F.split(line, ",", -1))
+
+
+def first_fields(line: Column, n: int) -> Column:
+    """The first ``n`` fields, without splitting the rest of the line; null if there are fewer."""
+    line = strip_line_end(line)
+    start = F.call_function("substring_index", line, F.lit(","), F.lit(n))
+    quoted = split_fields(F.regexp_substr(line, F.lit(f"^{_FIELD}(?:,{_FIELD}){{{n - 1}}}")))
+    fields = F.when(start.contains('"'), quoted).otherwise(F.split(start, ",", -1))
+    return F.when(F.size(fields) == n, fields)
+
+
+def has_tag(line: Column, tag: str) -> Column:
+    """Whether the first field is ``tag``; the test on its start can skip stored blocks of lines."""
+    return (line.startswith(tag) | line.startswith(f'"{tag}"')) & line.rlike(f'^"?{tag}"?\\r?(?:,|$)')
 
 
 def empty_to_null(value: Column) -> Column:

@@ -18,7 +18,6 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,10 +28,6 @@ from gridmarket.sources.store import path_exists
 
 MANIFEST = "_manifest"
 
-# Lines of one file written by one task: small files stay in one task (one
-# output file per partition), a very large file is split across tasks.
-LINES_PER_WRITE_TASK = 1_000_000
-
 
 def table_dir(state_dir: str, name: str) -> str:
     return f"{state_dir.rstrip('/')}/{name}"
@@ -42,7 +37,6 @@ def write_typed_tables(batch: ReportBatch, out_dir: str) -> None:
     """Write the typed rows of the batch's valid files, replacing only their partitions."""
     for name, t in REPORT_TABLES.items():
         rows = batch.table_rows(name).withColumn("month", month_start(F.col(t.time_column)))
-        rows = rows.repartition("month", "SOURCE_FILE", F.floor(F.col("LINE_NO") / F.lit(LINES_PER_WRITE_TASK)))
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("month", "SOURCE_FILE").parquet(table_dir(out_dir, name)))
 
@@ -55,27 +49,11 @@ def ingest_reports(lines: DataFrame, out_dir: str) -> DataFrame:
     """
     spark = lines.sparkSession
     batch = ReportBatch(lines)
-    data, audit = _persist(batch)
-    try:
-        write_typed_tables(batch, out_dir)
-        _manifest_entries(batch).write.mode("overwrite").parquet(table_dir(out_dir, MANIFEST))
-    finally:
-        audit.unpersist()
-        data.unpersist()
+    write_typed_tables(batch, out_dir)
+    _manifest_entries(batch).write.mode("overwrite").parquet(table_dir(out_dir, MANIFEST))
     return read_manifest(spark, out_dir)
 
 
-def _persist(batch: ReportBatch):
-    """Keep the typed records and the per-file verdicts for the several writes of one run.
-
-    The verdicts (one row per file) are used by every table write; without
-    them persisted each write would parse the lines again.
-    """
-    data = batch.data.persist(StorageLevel.MEMORY_AND_DISK)
-    audit = batch.audit.persist(StorageLevel.MEMORY_AND_DISK)
-    return data, audit
-
-
 def _manifest_entries(batch: ReportBatch) -> DataFrame:
     return batch.status.withColumn("run_id", F.lit(uuid.uuid4().hex)).withColumn("run_seq", F.lit(time.time_ns()))
 
@@ -100,21 +78,27 @@ def ingest_new_reports(lines: DataFrame, state_dir: str, stop_before_commit: boo
     the files, as a stop at the worst moment would.
     """
     spark = lines.sparkSession
-    handled = read_manifest(spark, state_dir).select(F.col("SOURCE_FILE").alias("_done"))
-    new_lines = lookup_join(lines, handled, ["SOURCE_FILE"], ["_done"], how="left_anti", size_check="adaptive")
-    batch = ReportBatch(new_lines)
-    data, audit = _persist(batch)
-    try:
-        write_typed_tables(batch, state_dir)
-        if stop_before_commit:
-            return read_manifest(spark, state_dir)
+    batch = ReportBatch(new_report_lines(lines, read_manifest(spark, state_dir)))
+    write_typed_tables(batch, state_dir)
+    if not stop_before_commit:
         _manifest_entries(batch).write.mode("append").parquet(table_dir(state_dir, MANIFEST))
-    finally:
-        audit.unpersist()
-        data.unpersist()
     return read_manifest(spark, state_dir)
 
 
+def new_report_lines(lines: DataFrame, manifest: DataFrame) -> DataFrame:
+    """The lines of files that the manifest does not list.
+
+    The new files are found from the column of file names alone. The least and
+    the greatest of their names then limit what is read of the lines
+    themselves: names start with the kind of report and its time, so the new
+    files of a store sorted by name lie together.
+    """
+    handled, name = manifest.select(F.col("SOURCE_FILE").alias("_done")), F.col("SOURCE_FILE")
+    unlisted = lambda rows: lookup_join(rows, handled, ["SOURCE_FILE"], ["_done"], how="left_anti", size_check="adaptive")
+    least, greatest = unlisted(lines.select("SOURCE_FILE")).agg(F.min(name), F.max(name)).first()
+    return unlisted(lines.where(name.between(least, greatest) | name.isNull()))
+
+
 def read_ingested_table(spark: SparkSession, state_dir: str, name: str) -> DataFrame:
     """A typed table restricted to files the manifest records as loaded."""
     loaded = read_manifest(spark, state_dir).where(F.col("status") == "loaded") \

@@ -5,17 +5,15 @@ are tagged ``C`` (file header and ``END OF REPORT`` trailer), ``I`` (declares
 the columns of a group, table and layout version) and ``D`` (data). Nothing
 depends on row order: a split of a file may land in any task.
 
-1. Repeated (file, line) rows are copies and collapse in a partial
-   aggregation keyed by (file, line), so even a very large file spreads over
-   many tasks.
-2. Each ``I`` record yields the position of every known column in its layout.
-   ``D`` records are joined to their ``I`` record on (file, group, table,
-   version); that side is a lookup table that adaptive execution broadcasts
-   when its measured size is small, and otherwise joins with skewed
-   partitions split.
-3. Each data record's known fields are picked by name and parsed strictly.
-4. Per-file verdicts are aggregated per file (partially, on the map side) and
-   attached to the data records by the same kind of lookup join.
+1. The ``I`` lines give the position of every known column in each layout.
+   This small table is stored once.
+2. Every line is split once, next to its layout, and checked. Only the outcome
+   is shuffled, to count repeated lines once and to reach a verdict per file.
+   The verdicts are stored too.
+3. A typed table reads the lines of its own records alone, picks the fields by
+   name and keeps those of valid files. Its rows are shuffled once, to drop
+   repeated lines; layouts and verdicts come to them by broadcast while they
+   are small.
 """
 
 from __future__ import annotations
@@ -23,13 +21,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridmarket.functions.report_fields import (empty_to_null, parse_report_integer, parse_report_number,
-                                                parse_report_timestamp, split_fields)
+from gridmarket.functions.report_fields import (empty_to_null, first_fields, has_tag, parse_report_integer,
+                                                parse_report_number, parse_report_timestamp, split_fields)
 from gridmarket.operators.joins import lookup_join
+from gridmarket.sources.tables import stored
 
 # How each known report column is typed.
 TIMESTAMP_COLUMNS = ("SETTLEMENTDATE", "LASTCHANGED", "EFFECTIVEDATE")
@@ -68,12 +67,9 @@ REPORT_TABLES = {
 KNOWN_COLUMNS = TIMESTAMP_COLUMNS + tuple(INTEGER_COLUMNS) + NUMBER_COLUMNS + TEXT_COLUMNS
 TYPED_COLUMNS = TIMESTAMP_COLUMNS + tuple(INTEGER_COLUMNS) + NUMBER_COLUMNS
 
-STATUS_SCHEMA = T.StructType([
-    T.StructField("SOURCE_FILE", T.StringType()),
-    T.StructField("status", T.StringType()),
-    T.StructField("reason", T.StringType()),
-    T.StructField("rows_loaded", T.LongType()),
-])
+# Lines of one file that one task holds: small files stay in one task (one
+# output file per partition), a very large file is split across tasks.
+LINES_PER_TASK = 1_000_000
 
 
 def column_type(name: str) -> T.DataType:
@@ -109,140 +105,127 @@ def _typed(name: str, text):
 class ReportBatch:
     """The parsed view of a set of landed report lines.
 
-    Every property is a lazy DataFrame over the same lines; jobs that write
-    several outputs should persist :attr:`data` first.
+    :attr:`headers` and :attr:`verdicts` are stored when first used; everything
+    else is lazy.
     """
 
     def __init__(self, lines: DataFrame):
         self.lines = lines
 
-    @cached_property
-    def unique_lines(self) -> DataFrame:
-        """One row per (file, line number), with the number of landed copies."""
-        return self.lines.groupBy("SOURCE_FILE", "LINE_NO").agg(
-            F.min("LINE").alias("LINE"), F.count(F.lit(1)).alias("_copies"))
-
-    @cached_property
-    def records(self) -> DataFrame:
-        f = split_fields(F.col("LINE"))
-        parsed = self.unique_lines.withColumn("_f", f)
-        return parsed.select(
-            "SOURCE_FILE", "LINE_NO", "LINE", "_copies",
-            F.col("_f")[0].alias("tag"),
-            F.try_element_at("_f", F.lit(2)).alias("rec_group"),
-            F.try_element_at("_f", F.lit(3)).alias("rec_table"),
-            F.try_element_at("_f", F.lit(4)).alias("rec_version"),
-            F.when(F.size("_f") > 4, F.slice("_f", 5, F.size("_f") - 4))
-            .otherwise(F.array().cast("array<string>")).alias("_rest"),
-            F.col("_f").alias("_fields"))
+    def _tagged(self, tag: str) -> DataFrame:
+        """Lines with one tag, and the ``record`` (group, table and version) they belong to."""
+        return self.lines.where(has_tag(F.col("LINE"), tag)).withColumn("record", _record(F.col("LINE")))
 
     @cached_property
     def headers(self) -> DataFrame:
-        """Each I record's layout with the position of every known column."""
-        i = self.records.where(F.col("tag") == "I")
-        first = i.groupBy("SOURCE_FILE", "rec_group", "rec_table", "rec_version").agg(
-            F.min(F.struct("LINE_NO", "_rest")).alias("_h"))
-        cols = F.col("_h._rest")
-        return first.select(
-            F.col("SOURCE_FILE").alias("_h_file"), F.col("rec_group").alias("_h_group"),
-            F.col("rec_table").alias("_h_table"), F.col("rec_version").alias("_h_version"),
-            *[F.array_position(cols, c).cast("int").alias(f"_pos_{c}") for c in KNOWN_COLUMNS])
-
-    @cached_property
-    def data(self) -> DataFrame:
-        """D records with their known fields typed and their failures flagged.
-
-        ``has_header`` is false for a record without its I record;
-        ``bad`` marks a headed record with a typed field that does not parse.
-        """
-        d = self.records.where(F.col("tag") == "D").select(
-            "SOURCE_FILE", "LINE_NO", "LINE", "rec_group", "rec_table", "rec_version", "_rest")
-        joined = lookup_join(d, self.headers, ["SOURCE_FILE", "rec_group", "rec_table", "rec_version"],
-                             ["_h_file", "_h_group", "_h_table", "_h_version"], how="left",
-                             size_check="adaptive")
-        has_header = F.col("_h_file").isNotNull()
-        texts = {c: empty_to_null(F.when(F.col(f"_pos_{c}") > 0,
-                                         F.try_element_at("_rest", F.col(f"_pos_{c}"))))
-                 for c in KNOWN_COLUMNS}
-        out = joined.select("SOURCE_FILE", "LINE_NO", "LINE", "rec_group", "rec_table", has_header.alias("has_header"),
-                            *[t.alias(f"_t_{c}") for c, t in texts.items()])
-        typed = {c: _typed(c, F.col(f"_t_{c}")) for c in KNOWN_COLUMNS}
-        failed = [F.col(f"_t_{c}").isNotNull() & typed[c].isNull() for c in TYPED_COLUMNS]
-        bad = F.col("has_header") & F.coalesce(F.greatest(*[f.cast("int") for f in failed]) == 1, F.lit(False))
-        return out.select("SOURCE_FILE", "LINE_NO", "LINE", "rec_group", "rec_table", "has_header",
-                          bad.alias("bad"), *[typed[c].alias(c) for c in KNOWN_COLUMNS])
+        """Each file's layouts: where the fields of every known column stand in a line."""
+        layouts = self._tagged("I").where(F.size("record") > 0).groupBy("SOURCE_FILE", "record").agg(
+            F.min(F.struct("LINE_NO", "LINE")).alias("_first"))
+        names = layouts.withColumn("_names", _column_names(split_fields(F.col("_first.LINE"))))
+        place = {c: F.array_position("_names", c).cast("int") for c in KNOWN_COLUMNS}
+        return stored(names.select(F.col("SOURCE_FILE").alias("_h_file"), F.col("record").alias("_h_record"),
+                                   F.struct(*[F.when(p > 0, p + 4).alias(c) for c, p in place.items()]).alias("_at")),
+                      "report-headers")
+
+    def _with_headers(self, lines: DataFrame, how: str, headers: DataFrame | None = None) -> DataFrame:
+        """Lines split into ``_fields``, with the layout of their record."""
+        joined = lookup_join(lines, self.headers if headers is None else headers, ["SOURCE_FILE", "record"],
+                             ["_h_file", "_h_record"], how=how, size_check="adaptive")
+        return joined.withColumn("_fields", split_fields(F.col("LINE")))
 
     @cached_property
     def audit(self) -> DataFrame:
         """One verdict per file: line count against trailer, headerless and bad records."""
-        r = self.records
-        is_trailer = (F.col("tag") == "C") & (F.try_element_at("_fields", F.lit(2)) == "END OF REPORT")
-        trailer_n = parse_report_integer(F.coalesce(F.try_element_at("_fields", F.lit(3)), F.lit("")), "bigint")
-        lines = r.groupBy("SOURCE_FILE").agg(
-            F.coalesce(F.max(F.when(F.col("LINE_NO") == 1, F.col("_copies"))), F.lit(0)).cast("bigint")
-            .alias("copies"),
+        lines = self._with_headers(self.lines.withColumn("record", _record(F.col("LINE"))), "left")
+        tag, data = F.col("_fields")[0], F.col("_fields")[0] == "D"
+        trailer = (tag == "C") & (F.try_element_at("_fields", F.lit(2)) == "END OF REPORT")
+        trailer_n = parse_report_integer(F.try_element_at("_fields", F.lit(3)), "bigint")
+        known = F.struct(F.try_element_at("_fields", F.lit(2)), F.try_element_at("_fields", F.lit(3))).isin(
+            *[F.struct(F.lit(t.group), F.lit(t.table)) for t in REPORT_TABLES.values()])
+        checked = lines.select("SOURCE_FILE", "LINE_NO", (data & F.col("_h_file").isNull()).alias("orphan"),
+                               (data & _is_bad()).alias("bad"), (data & known).alias("known"),
+                               trailer.alias("trailer"), F.when(trailer, trailer_n).alias("trailer_n"))
+        unique = checked.groupBy("SOURCE_FILE", "LINE_NO").agg(
+            F.count(F.lit(1)).alias("_copies"), *[F.max(c).alias(c) for c in checked.columns[2:]])
+        files = unique.groupBy("SOURCE_FILE").agg(
+            F.coalesce(F.max(F.when(F.col("LINE_NO") == 1, F.col("_copies"))), F.lit(0)).cast("bigint").alias("copies"),
             F.count(F.lit(1)).alias("n_lines"),
-            F.max(F.struct(F.col("LINE_NO"), is_trailer.alias("t"), trailer_n.alias("n"))).alias("_last"))
-        recs = self.data.groupBy(F.col("SOURCE_FILE").alias("_d_file")).agg(
-            F.count(F.when(~F.col("has_header"), F.lit(1))).alias("orphan_records"),
-            F.count(F.when(F.col("bad"), F.lit(1))).alias("bad_records"),
-            F.count(F.when(self._known_table(), F.lit(1))).alias("_known_records"))
-        j = lookup_join(lines, recs, ["SOURCE_FILE"], ["_d_file"], how="left", size_check="adaptive")
-        trailer_count = F.when(F.col("_last.t"), F.col("_last.n"))
-        orphans = F.coalesce(F.col("orphan_records"), F.lit(0)).cast("bigint")
-        bad = F.coalesce(F.col("bad_records"), F.lit(0)).cast("bigint")
-        valid = F.coalesce(trailer_count == F.col("n_lines"), F.lit(False)) & (orphans == 0) & (bad == 0)
-        reason = (F.when(~F.coalesce(F.col("_last.t"), F.lit(False)), F.lit("no_trailer"))
-                  .when(F.coalesce(trailer_count != F.col("n_lines"), F.lit(True)), F.lit("count_mismatch"))
-                  .when(orphans > 0, F.lit("no_header"))
-                  .when(bad > 0, F.lit("bad_value")))
-        return j.select("SOURCE_FILE", "copies", F.col("n_lines").cast("bigint"),
-                        trailer_count.cast("bigint").alias("trailer_count"),
-                        orphans.alias("orphan_records"), bad.alias("bad_records"), valid.alias("valid"),
-                        reason.alias("reason"),
-                        F.coalesce(F.col("_known_records"), F.lit(0)).cast("bigint").alias("_known_records"))
-
-    def _known_table(self):
-        cond = F.lit(False)
-        for t in REPORT_TABLES.values():
-            cond = cond | ((F.col("rec_group") == t.group) & (F.col("rec_table") == t.table))
-        return cond
+            F.max(F.struct("LINE_NO", "trailer", "trailer_n")).alias("_last"),
+            F.count_if("orphan").alias("orphan_records"), F.count_if("bad").alias("bad_records"),
+            F.count_if("known").alias("_known_records")).withColumn("trailer_count", F.col("_last.trailer_n"))
+        complete = F.coalesce(F.col("trailer_count") == F.col("n_lines"), F.lit(False))
+        reason = (F.when(~F.coalesce(F.col("_last.trailer"), F.lit(False)), F.lit("no_trailer"))
+                  .when(~complete, F.lit("count_mismatch"))
+                  .when(F.col("orphan_records") > 0, F.lit("no_header"))
+                  .when(F.col("bad_records") > 0, F.lit("bad_value")))
+        return files.select("SOURCE_FILE", "copies", "n_lines", "trailer_count", "orphan_records", "bad_records",
+                            reason.isNull().alias("valid"), reason.alias("reason"), "_known_records")
 
     @cached_property
-    def status(self) -> DataFrame:
-        """Per file: 'loaded' or 'refused', the first failing check and rows loaded."""
-        a = self.audit
-        return a.select("SOURCE_FILE",
-                        F.when(F.col("valid"), F.lit("loaded")).otherwise(F.lit("refused")).alias("status"),
-                        F.when(~F.col("valid"), F.col("reason")).alias("reason"),
-                        F.when(F.col("valid"), F.col("_known_records")).otherwise(F.lit(0)).cast("bigint")
-                        .alias("rows_loaded"))
+    def verdicts(self) -> DataFrame:
+        return stored(self.audit, "report-verdicts")
 
     @cached_property
-    def valid_files(self) -> DataFrame:
-        return self.audit.where(F.col("valid")).select(F.col("SOURCE_FILE").alias("_v_file"))
+    def status(self) -> DataFrame:
+        """Per file: 'loaded' or 'refused', the first failing check and rows loaded."""
+        valid = F.col("valid")
+        return self.verdicts.select(
+            "SOURCE_FILE", F.when(valid, F.lit("loaded")).otherwise(F.lit("refused")).alias("status"), "reason",
+            F.when(valid, F.col("_known_records")).otherwise(F.lit(0)).cast("bigint").alias("rows_loaded"))
 
     def table_rows(self, name: str) -> DataFrame:
-        """Typed rows of one report table from valid files, any layout version."""
+        """Typed rows of one report table from valid files, any layout version.
+
+        The rows of a file come in the same task, up to :data:`LINES_PER_TASK` lines.
+        """
         t = REPORT_TABLES[name]
-        d = self.data.where((F.col("rec_group") == t.group) & (F.col("rec_table") == t.table))
-        kept = lookup_join(d, self.valid_files, ["SOURCE_FILE"], ["_v_file"], how="left_semi",
-                           size_check="adaptive")
-        return kept.select("SOURCE_FILE", "LINE_NO", *t.columns)
+        valid = self.verdicts.where("valid").select(F.col("SOURCE_FILE").alias("_v_file"))
+        own = (F.col("_h_record")[0] == t.group) & (F.col("_h_record")[1] == t.table)
+        headers = lookup_join(self.headers.where(own), valid, ["_h_file"], ["_v_file"], how="left_semi",
+                              size_check="adaptive")
+        rows = self._with_headers(self._tagged("D").where(F.col("LINE").contains(t.table)), "inner", headers)
+        part = F.floor(F.col("LINE_NO") / F.lit(LINES_PER_TASK)).alias("_part")
+        typed = rows.select("SOURCE_FILE", part, "LINE_NO", *[_typed(c, _text(c)).alias(c) for c in t.columns])
+        return typed.repartition("SOURCE_FILE", "_part").dropDuplicates(["SOURCE_FILE", "_part", "LINE_NO"]).drop("_part")
 
     @cached_property
     def layouts(self) -> DataFrame:
         """Every declared column layout and the number of files using it."""
-        i = self.records.where(F.col("tag") == "I").select(
-            F.col("rec_group").alias("record_group"), F.col("rec_table").alias("record_table"),
-            F.col("rec_version").try_cast("int").alias("layout_version"),
-            F.col("_rest").alias("column_names"), "SOURCE_FILE").distinct()
+        i = self._tagged("I").withColumn("_fields", split_fields(F.col("LINE"))).select(
+            F.try_element_at("_fields", F.lit(2)).alias("record_group"),
+            F.try_element_at("_fields", F.lit(3)).alias("record_table"),
+            F.try_element_at("_fields", F.lit(4)).try_cast("int").alias("layout_version"),
+            _column_names(F.col("_fields")).alias("column_names"), "SOURCE_FILE").distinct()
         return i.groupBy("record_group", "record_table", "layout_version", "column_names").agg(
             F.count(F.lit(1)).alias("n_files"))
 
     @cached_property
     def bad_records(self) -> DataFrame:
         """Data records that cannot be loaded, with the reason."""
-        d = self.data.where(~F.col("has_header") | F.col("bad"))
-        return d.select("SOURCE_FILE", "LINE_NO", "LINE",
-                        F.when(~F.col("has_header"), F.lit("no_header")).otherwise(F.lit("bad_value")).alias("reason"))
+        d = self._with_headers(self._tagged("D"), "left").select(
+            "SOURCE_FILE", "LINE_NO", "LINE",
+            F.when(F.col("_h_file").isNull(), F.lit("no_header")).when(_is_bad(), F.lit("bad_value")).alias("reason"))
+        return d.where(F.col("reason").isNotNull()).dropDuplicates(["SOURCE_FILE", "LINE_NO"])
+
+
+def _record(line: Column) -> Column:
+    """Group, table and version of a record; empty if the line has fewer fields.
+
+    It is never null, so that joins on it need not compute it again to test that.
+    """
+    return F.coalesce(F.slice(first_fields(line, 4), 2, 3), F.array().cast("array<string>"))
+
+
+def _column_names(fields: Column) -> Column:
+    """The fields of an I record after its group, table and version."""
+    return F.slice(fields, 5, F.size(fields))
+
+
+def _text(name: str) -> Column:
+    return empty_to_null(F.try_element_at("_fields", F.col(f"_at.{name}")))
+
+
+def _is_bad() -> Column:
+    """Whether a typed field of a headed record does not parse."""
+    failed = [_text(c).isNotNull() & _typed(c, _text(c)).isNull() for c in TYPED_COLUMNS]
+    return F.coalesce(F.greatest(*failed), F.lit(False))

@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 
 from gridmarket.plans import reports as r
-from gridmarket.sources.ingest import ingest_new_reports, read_ingested_table, read_manifest, table_dir
+from gridmarket.sources.ingest import ingest_new_reports, new_report_lines, read_ingested_table, read_manifest, table_dir
 from gridmarket.sources.reports import REPORT_TABLES
 from tests import report_plain_reader as plain
 from tests.oracle import assert_same_rows
@@ -115,3 +115,14 @@ def test_scan_of_ingested_table_prunes_months(spark, sf001, scratch):
     got = rows.toPandas()
     assert len(got) > 0 and (got.REGIONID == "NSW1").all()
     assert got.SETTLEMENTDATE.min() > pd.Timestamp("2025-01-01") and got.SETTLEMENTDATE.max() <= pd.Timestamp("2025-01-07")
+
+
+def test_incremental_run_reads_only_the_range_of_new_files(spark, sf001, scratch):
+    from tests.test_dispatch import formatted_plan
+    lines = spark.read.parquet(os.path.join(sf001, "report_lines.parquet"))
+    names = sorted(r.SOURCE_FILE for r in lines.select("SOURCE_FILE").distinct().collect())
+    manifest = spark.createDataFrame([(n,) for n in names[:-2]], "SOURCE_FILE string")
+    new = new_report_lines(lines, manifest)
+    assert f"GreaterThanOrEqual(SOURCE_FILE,{names[-2]})" in formatted_plan(new)
+    assert {r.SOURCE_FILE for r in new.select("SOURCE_FILE").distinct().collect()} == set(names[-2:])
+    assert new_report_lines(lines, lines.select("SOURCE_FILE")).count() == 0

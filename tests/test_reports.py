@@ -4,7 +4,9 @@ import os
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from gridmarket.functions.report_fields import first_fields, split_fields
 from gridmarket.plans import reports as r
 from tests import report_plain_reader as plain
 from tests.oracle import assert_same_rows
@@ -55,3 +57,31 @@ def test_export_from_reports(spark, case, scratch):
     expected = p.merge(d, on=["SETTLEMENTDATE", "REGIONID"])
     expected["SETTLEMENTDATE"] = pd.to_datetime(expected.SETTLEMENTDATE)
     assert_same_rows(got, expected)
+
+
+@pytest.mark.parametrize("broadcast, most_shuffles", [("10MB", 1), ("-1", 5)])
+def test_typed_rows_scan_the_lines_once(spark, sf001, broadcast, most_shuffles):
+    """With broadcasts, only repeated lines need a shuffle; without them, layouts and verdicts add one for each side."""
+    before = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = r.report_price_rows(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert plan.count("report_lines.parquet") == 1
+    assert plan.count("Exchange hashpartitioning") <= most_shuffles
+
+
+def test_fields_of_odd_lines(spark):
+    # Made-up lines: quoted commas and quotes, empty fields, an unclosed quote, short lines.
+    lines = {
+        'D,A,"B,1",2,,"x ""y"", z",': ["D", "A", "B,1", "2", "", 'x "y", z', ""],
+        ',a,\r': ["", "a", ""], "": [""], '"D"': ["D"], 'a,b"c,d': ["a", 'b"c', "d"], '"",""': ["", ""],
+        "D,A,B": ["D", "A", "B"], 'D,"A",B,2\r': ["D", "A", "B", "2"]}
+    line = F.col("line")
+    got = spark.createDataFrame([(x,) for x in lines], "line string").select(
+        "line", split_fields(line).alias("fields"), first_fields(line, 4).alias("first")).collect()
+    assert {x.line: x.fields for x in got} == lines
+    assert {x.line: x["first"] for x in got} == {x: f[:4] if len(f) >= 4 else None for x, f in lines.items()}
