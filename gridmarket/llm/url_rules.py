@@ -66,14 +66,17 @@ def judge_urls(pages: DataFrame, rules: DataFrame, page_id: str = "page_id", url
     named = (urls.withColumn("suffix", F.explode(suffixes)).withColumn("part", F.explode(folders))
              .select("url", "path", F.sha2(F.concat("suffix", "part"), 256).alias("own")))
     short = lambda digest: F.substring(digest, 1, PREFIX_HEX_DIGITS)
-    fits = (short(F.col("own")) == short(F.col("digest"))) & (F.col("own") == F.col("digest")) \
+    # Digests have one length, so starting with one means being equal; an equality would become a join key itself.
+    fits = (short(F.col("own")) == short(F.col("digest"))) & F.col("own").startswith(F.col("digest")) \
         & F.col("path").startswith(F.col("rule_path"))
     rule = F.concat("rule_host", "rule_path")
     best = (named.join(rules, fits)
             .groupBy("url").agg(F.max(F.struct(F.length(rule), F.col("verdict") == "block", rule.alias("rule"),
                                                "verdict")).alias("best")))
-    own = pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"))
-    return (own.join(best, "url", "left")
+    # Null URLs match nothing; a key of their own each keeps them out of one task.
+    own = pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"),
+                       F.coalesce(url, F.concat(F.lit("\0"), F.xxhash64(page_id))).alias("key"))
+    return (own.join(best.withColumnRenamed("url", "key"), "key", "left")
             .select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"),
                     F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit(otherwise)).alias("verdict")))
 
