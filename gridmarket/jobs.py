@@ -6,7 +6,7 @@ Each job takes a session and the folder holding the market tables
 
 from __future__ import annotations
 
-from gridmarket.plans import (bids, dispatch, history, meters, models, price_summaries, prices, quality, reports, series,
+from gridmarket.plans import (arbitrage, bids, dispatch, flows, history, meters, models, price_summaries, prices, quality, reports, series,
                               stores, units)
 from gridmarket.streaming import jobs as streaming, silence
 
@@ -47,6 +47,10 @@ JOBS = {
     "price_volatility_daily": prices.price_volatility_daily,
     "interconnector_flow_daily": prices.interconnector_flow_daily,
     "price_limit_episodes": prices.price_limit_episodes,
+    # flows between regions and storage revenue
+    "region_supply_origin": flows.region_supply_origin,
+    "interconnector_metering_check": flows.interconnector_metering_check,
+    "battery_arbitrage_daily": arbitrage.battery_arbitrage_daily,
     # unit telemetry and registry
     "scada_latest_version": units.scada_latest_version,
     "late_scada_summary": units.late_scada_summary,

@@ -111,14 +111,18 @@ def _day_ahead(history: DataFrame, measure: str, issued_at: str) -> tuple[DataFr
     """Forecast per region and time of day, and the region's last value for times of day without one.
 
     The forecast is the median at that time of day over the last seven days,
-    which price spikes hardly move.
+    which price spikes hardly move. A value that was withdrawn later counts only
+    as the last value of a region that has no other.
     """
-    rows = latest_series(history.where((F.col("SETTLEMENTDATE") <= ntz(issued_at)) & (F.col("LASTCHANGED") <= ntz(issued_at))), measure) \
-        .where(F.col(measure).isNotNull())
+    seen = history.where((F.col("SETTLEMENTDATE") <= ntz(issued_at)) & (F.col("LASTCHANGED") <= ntz(issued_at)))
+    rows = latest_series(seen, measure).where(F.col(measure).isNotNull())
     recent = rows.where(F.col("SETTLEMENTDATE") > minus_minutes(ntz(issued_at), 7 * DAY))
     by_time = recent.groupBy("REGIONID", _time_of_day("SETTLEMENTDATE").alias("time")).agg(
         F.median(measure).alias(f"{measure}_time"))
-    return by_time, rows.groupBy("REGIONID").agg(F.max_by(measure, "SETTLEMENTDATE").alias(f"{measure}_last"))
+    ever = latest_series(seen.where(F.col(measure).isNotNull()), measure)
+    last = rows.withColumn("standing", F.lit(True)).unionByName(ever.withColumn("standing", F.lit(False))) \
+        .groupBy("REGIONID").agg(F.max_by(measure, F.struct("standing", "SETTLEMENTDATE")).alias(f"{measure}_last"))
+    return by_time, last
 
 
 def _time_of_day(ts) -> Column:

@@ -82,6 +82,16 @@ UNIT_METER = T.StructType([
     T.StructField("LASTCHANGED", TS),
 ])
 
+DISPATCH_INTERCONNECTOR = T.StructType([
+    T.StructField("SETTLEMENTDATE", TS),
+    T.StructField("INTERCONNECTORID", T.StringType()),
+    T.StructField("FROM_REGIONID", T.StringType()),
+    T.StructField("TO_REGIONID", T.StringType()),
+    T.StructField("METEREDMWFLOW", T.DoubleType()),
+    T.StructField("LASTCHANGED", TS),
+    T.StructField("SOURCE_FILE", T.StringType()),
+])
+
 TABLES: dict[str, T.StructType] = {
     "dispatch_price": DISPATCH_PRICE,
     "dispatch_region_sum": DISPATCH_REGION_SUM,
@@ -90,6 +100,7 @@ TABLES: dict[str, T.StructType] = {
     "report_lines": REPORT_LINES,
     "bid_offer": BID_OFFER,
     "unit_meter": UNIT_METER,
+    "dispatch_interconnector": DISPATCH_INTERCONNECTOR,
 }
 
 # Name of each interval table's time column.
@@ -99,6 +110,7 @@ TIME_COLUMN = {
     "unit_scada": "SETTLEMENTDATE",
     "bid_offer": "SETTLEMENTDATE",
     "unit_meter": "SETTLEMENTDATE",
+    "dispatch_interconnector": "SETTLEMENTDATE",
 }
 
 # The measure column of each regional table.

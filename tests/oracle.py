@@ -9,7 +9,8 @@ import os
 import duckdb
 import pandas as pd
 
-TABLE_NAMES = ["dispatch_price", "dispatch_region_sum", "dispatch_unit", "unit_scada", "report_lines", "bid_offer", "unit_meter"]
+TABLE_NAMES = ["dispatch_price", "dispatch_region_sum", "dispatch_unit", "unit_scada", "report_lines", "bid_offer", "unit_meter",
+               "dispatch_interconnector"]
 
 
 def duckdb_rows(root: str, sql: str) -> pd.DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gridmarket.plans.quality import latest_series
 from gridmarket.plans.series import day_ahead_forecast_run
+from gridmarket.sources.schemas import TABLES
 from gridmarket.sources.tables import read_table
 
 
@@ -38,3 +39,17 @@ def test_a_rerun_replaces_its_own_issue_time_only(spark, sf001, scratch):
 def test_without_history_forecasts_are_null(spark, sf001):
     f = day_ahead_forecast_run(spark, sf001, "2020-01-01 00:00:00")
     assert f.count() == f.where(F.col("rrp_forecast").isNull() & F.col("demand_forecast").isNull()).count() == 1440
+
+
+def test_a_withdrawn_value_is_used_where_a_region_has_no_other(spark, scratch):
+    """Made-up rows: the only price of a region, and its later revision to null."""
+    at = "TIMESTAMP_NTZ'2025-01-06 00:{:02d}:00'"
+    for table, measure in (("dispatch_price", "RRP"), ("dispatch_region_sum", "TOTALDEMAND")):
+        rows = [spark.range(1).selectExpr(f"{at.format(5)} SETTLEMENTDATE", "'SA1' REGIONID", "0 INTERVENTION", f"CAST({v} AS double) {measure}",
+                                          f"{at.format(minute)} LASTCHANGED", "'F' SOURCE_FILE") for v, minute in ((50, 6), ("NULL", 7))]
+        schema = TABLES[table]
+        full = rows[0].union(rows[1])
+        full.select(*[(F.col(f.name) if f.name in full.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema]) \
+            .write.parquet(os.path.join(scratch, f"{table}.parquet"))
+    got = day_ahead_forecast_run(spark, scratch).where("REGIONID = 'SA1'").select("rrp_forecast", "demand_forecast").distinct().collect()
+    assert [tuple(r) for r in got] == [(50.0, 50.0)]
