@@ -205,7 +205,10 @@ class ReportBatch:
         d = self._with_headers(self._tagged("D"), "left").select(
             "SOURCE_FILE", "LINE_NO", "LINE",
             F.when(F.col("_h_file").isNull(), F.lit("no_header")).when(_is_bad(), F.lit("bad_value")).alias("reason"))
-        return d.where(F.col("reason").isNotNull()).dropDuplicates(["SOURCE_FILE", "LINE_NO"])
+        # A filter before the aggregation would split each line again for every field that it tests.
+        unique = d.groupBy("SOURCE_FILE", "LINE_NO").agg(
+            F.max(F.when(F.col("reason").isNotNull(), F.col("LINE"))).alias("LINE"), F.max("reason").alias("reason"))
+        return unique.where(F.col("reason").isNotNull())
 
 
 def _record(line: Column) -> Column:
