@@ -92,29 +92,18 @@ def attach_registry_version(readings: DataFrame, registry: DataFrame, attrs: Seq
     latest START_DATE wins. ``how="inner"`` drops readings without a valid
     version; ``how="left"`` keeps them with null attributes.
 
-    Readings must be unique per (time, key); their other columns are carried
-    through unchanged. The registry is broadcast when
-    its size is checked to be small; otherwise the join is salted by time so
-    that a heavily reporting unit does not land in one task. The choice among
-    overlapping versions is an aggregation on the readings' own key, so after
-    a broadcast join it needs no further shuffle.
+    Each reading gives one row at most and keeps its other columns. The versions
+    of a unit are joined as one array, from which each reading picks its own, so
+    with a registry that is checked to be small enough to broadcast no reading is
+    shuffled; otherwise the join is salted by time so that a heavily reporting
+    unit does not land in one task.
     """
-    reading_cols = readings.columns
-    keys = [time_col, key]
-    payload = [c for c in reading_cols if c not in keys]
-    reg = registry.select(
-        F.col(key).alias("_r_key"),
-        F.col("START_DATE").alias("_r_start"),
-        F.col("END_DATE").alias("_r_end"),
-        *[F.col(a).alias(f"_r_{a}") for a in attrs],
-    )
+    versions = registry.groupBy(F.col(key).alias("_r_key")).agg(
+        F.collect_list(F.struct("START_DATE", *attrs, F.col("END_DATE").alias("_end"))).alias("_versions"))
     at = interval_start(F.col(time_col))
-    valid = (F.col("_r_start") <= at) & (F.col("_r_end").isNull() | (F.col("_r_end") > at))
-    joined = lookup_join(readings, reg, [key], ["_r_key"], how=how, extra=valid,
-                         salt_by=[time_col], max_rows=max_rows)
-    # Grouping on the reading key alone keeps the order the readings arrive
-    # in, so no sort is added; payload values are equal within a key.
-    chosen = F.max(F.struct(F.col("_r_start"), *[F.col(f"_r_{a}") for a in attrs])).alias("_v")
-    picked = joined.groupBy(*keys).agg(*[F.max(c).alias(c) for c in payload], chosen)
-    return picked.select(*reading_cols, F.col("_v._r_start").alias("START_DATE"),
-                         *[F.col(f"_v._r_{a}").alias(a) for a in attrs])
+    joined = lookup_join(readings, versions, [key], ["_r_key"], how=how, salt_by=[time_col], max_rows=max_rows)
+    valid = F.filter("_versions", lambda v: (v["START_DATE"] <= at) & (v["_end"].isNull() | (v["_end"] > at)))
+    picked = joined.select(*readings.columns, F.array_max(valid).alias("_v"))
+    if how == "inner":
+        picked = picked.where(F.col("_v").isNotNull())
+    return picked.select(*readings.columns, *[F.col(f"_v.{c}").alias(c) for c in ("START_DATE", *attrs)])

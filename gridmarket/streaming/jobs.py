@@ -224,8 +224,9 @@ def run_region_generation(spark: SparkSession, root: str, out_dir: str) -> DataF
         hours = batch.select(time_bucket("SETTLEMENTDATE").alias("_h")).distinct()
         # The last reading of an hour is stamped with the next hour's start, which may lie in the next day.
         ends = F.explode(F.array("_h", F.col("_h") + F.expr("INTERVAL 1 HOUR")))
+        # The calendar bounds the number of hours, so they can go to every task and the telemetry stays in place.
         current = read_store(spark, store, SCADA_STORE, days=touched_days(hours.select(ends))) \
-            .withColumn("_h", time_bucket("SETTLEMENTDATE")).join(hours, "_h", "left_semi").drop("_h")
+            .withColumn("_h", time_bucket("SETTLEMENTDATE")).join(F.broadcast(hours), "_h", "left_semi").drop("_h")
         versioned = attach_registry_version(current.select("SETTLEMENTDATE", "DUID", "SCADAVALUE"), registry,
                                             ["REGIONID"])
         energy = hourly_region_energy(versioned).withColumn("_batch", F.lit(batch_id).cast("bigint"))

@@ -187,3 +187,15 @@ def test_scan_named_table_on_telemetry(spark, sf001):
           AND DUID IN ('XQVPP1', 'HPAAWF1')""")
     with pytest.raises(ValueError):
         scan_named_table(spark, sf001, "dispatch_unit", "2025-01-01", "2025-01-02", ["DUID"])
+
+
+def test_registry_join_leaves_readings_in_place(spark):
+    at = stamps(3)
+    readings = spark.createDataFrame([(t, d, 1.0) for t in at for d in ("A", "B")], "SETTLEMENTDATE timestamp_ntz, DUID string, v double")
+    start = at[0] - dt.timedelta(days=1)
+    registry = spark.createDataFrame([("A", start, None, "NSW1"), ("A", at[0], None, "VIC1"), ("B", start, at[0], "SA1")],
+                                     "DUID string, START_DATE timestamp_ntz, END_DATE timestamp_ntz, REGIONID string")
+    got = attach_registry_version(readings, registry, ["REGIONID"])
+    assert sorted((r.SETTLEMENTDATE, r.DUID, r.REGIONID) for r in got.collect()) == [
+        (at[0], "A", "NSW1"), (at[0], "B", "SA1"), (at[1], "A", "VIC1"), (at[2], "A", "VIC1")]
+    assert "hashpartitioning(SETTLEMENTDATE" not in formatted_plan(got)
