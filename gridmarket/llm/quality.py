@@ -1,8 +1,8 @@
 """Text quality by Bradley-Terry pairwise ranking.
 
 Documents are described by the shares of characters and words that tell prose
-from debris. From pairs of a better and a worse document, logistic loss on the
-difference of their features learns one score per document; the score's
+from debris. From all pairs of a better and a worse document, logistic loss on
+the difference of their features learns one score per document; the score's
 quantile at the share of worse documents is the threshold.
 """
 
@@ -13,16 +13,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmarket.llm.language import held_out
 from gridmarket.llm.tables import read_table, saved
 from gridmarket.llm.words import flat_text, pieces, word_codes, word_spans
+from gridmarket.operators.quantiles import exact_percentiles
 
 THRESHOLD = 0.3
-#: Labelled rows and preference pairs that a model is fitted on at most.
-FIT_ROWS, FIT_PAIRS = 20_000, 100_000
+#: Scores are told apart by this much when labelled documents are compared.
+STEP = 0.125
 #: Bytes counted one by one; letters, digits and bytes beyond ASCII are counted together.
 _GROUPS = np.arange(256)
 _GROUPS[65:91], _GROUPS[97:123], _GROUPS[48:58], _GROUPS[128:] = 1, 2, 3, 4
@@ -60,46 +61,86 @@ def describe(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Dat
     return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, features array<float>")
 
 
-def fit_ranking(features: np.ndarray, better: np.ndarray, pairs: int = FIT_PAIRS, penalty: float = 1e-4) -> tuple[np.ndarray, float]:
+def weighted_sum(weights: np.ndarray) -> Column:
+    """The features of a row times their weights; missing features add nothing."""
+    parts = F.zip_with("features", F.array(*map(F.lit, weights.tolist())).cast("array<double>"), lambda x, w: x * w)
+    return F.aggregate(parts, F.lit(0.0), lambda total, x: total + F.coalesce(x, F.lit(0.0)))
+
+
+def score_counts(labelled: DataFrame, weights: np.ndarray) -> tuple[int, np.ndarray]:
+    """The lowest step of the scores, and how many worse (first row) and better documents stand at each step from there."""
+    place = weighted_sum(weights) / STEP
+    rows = (labelled.select("better", F.floor(place).alias("step"), (place - F.floor(place)).alias("beyond"))
+            .groupBy("better", "step").agg(F.count("*").alias("n"), F.sum("beyond").alias("beyond")).collect())
+    low = min(r.step for r in rows) - 1
+    counts = np.zeros((2, max(r.step for r in rows) - low + 3))
+    for r in rows:  # a score between two steps counts for both, by its nearness
+        counts[int(r.better), r.step - low:r.step - low + 2] += r.n - r.beyond, r.beyond
+    return low, counts
+
+
+def feature_sums(labelled: DataFrame, weights: np.ndarray, low: int, bends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Features of worse and better documents summed by step, and all products of two features, weighed by ``bends`` at each step."""
+    size, (kinds, steps) = len(weights), bends.shape
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums, products = np.zeros((kinds * steps, size)), np.zeros((size, size))
+        for batch in batches:
+            features = batch["features"].flatten().to_numpy().reshape(-1, size).astype(np.float64)
+            better = batch["better"].to_numpy(zero_copy_only=False).astype(int)
+            place = np.clip(features @ weights / STEP - low, 0, steps - 1.001)
+            step = place.astype(int)
+            beyond, at = (place - step)[:, None], better * steps + step
+            np.add.at(sums, at, features * (1 - beyond))
+            np.add.at(sums, at + 1, features * beyond)
+            bend = bends.ravel()[at] * (1 - beyond[:, 0]) + bends.ravel()[at + 1] * beyond[:, 0]
+            products += (features * bend[:, None]).T @ features
+        yield pa.RecordBatch.from_arrays([pa.array([np.concatenate([sums.ravel(), products.ravel()])])], ["sums"])
+
+    total = sum(np.array(r.sums) for r in labelled.mapInArrow(run, "sums array<double>").toLocalIterator())
+    return total[:kinds * steps * size].reshape(kinds, steps, size), total[kinds * steps * size:].reshape(size, size)
+
+
+def fit_ranking(labelled: DataFrame, penalty: float = 1e-4) -> tuple[np.ndarray, float]:
     """Feature weights and the offset that puts the threshold at 0.3 on the logistic scale.
 
-    Without rows of both kinds nothing can be compared: weights are 0 then.
+    ``labelled`` has ``features`` and ``better``. Every better document is
+    compared with every worse one. How a pair counts depends on its two scores
+    only, so documents are summed up by score, in steps of an eighth, and the
+    work grows with the documents and not with their pairs. Without rows of both
+    kinds nothing can be compared: weights are 0 then.
     """
-    good, bad = features[better], features[~better]
     logit = math.log(THRESHOLD / (1 - THRESHOLD))
-    if not len(good) or not len(bad):
-        return np.zeros(features.shape[1]), 0.0 if len(good) else 2 * logit
-    draw = np.random.default_rng(5)
-    ahead = (good[draw.integers(len(good), size=pairs)] - bad[draw.integers(len(bad), size=pairs)]).astype(np.float64)
-    weights = np.zeros(ahead.shape[1])
+    n, good, size = labelled.agg(F.count("*"), F.count_if("better"), F.max(F.size("features"))).first()
+    weights, pairs = np.zeros(size or 0), good * (n - good)
+    if not pairs:
+        return weights, 2 * logit if n and not good else 0.0
     for _ in range(25):  # Newton's method on the penalised logistic loss
-        lost = 1 / (1 + np.exp(np.clip(ahead @ weights, -30, 30)))
-        slope = ahead.T @ lost / pairs - penalty * weights
-        bend = (ahead * (lost * (1 - lost))[:, None]).T @ ahead / pairs + penalty * np.eye(len(weights))
-        step = np.linalg.solve(bend, slope)
-        weights += step
-        if np.abs(step).max() < 1e-6:
+        low, (worse, better) = score_counts(labelled, weights)
+        steps = np.arange(len(worse)) * STEP
+        lost = 1 / (1 + np.exp(np.clip(steps[:, None] - steps, -30, 30)))  # of a better document (row) against a worse one
+        bend = lost * (1 - lost)
+        (bad_sums, good_sums), products = feature_sums(labelled, weights, low, np.stack([better @ bend, bend @ worse]))
+        slope = (good_sums.T @ (lost @ worse) - bad_sums.T @ (better @ lost)) / pairs - penalty * weights
+        mixed = good_sums.T @ bend @ bad_sums
+        step = np.linalg.solve((products - mixed - mixed.T) / pairs + penalty * np.eye(size), slope)
+        weights = weights + step
+        if np.abs(step).max() < 1e-3:
             break
-    return weights, logit - float(np.quantile(features @ weights, 1 - better.mean()))
+    scores = labelled.select(weighted_sum(weights).alias("score"))
+    return weights, logit - exact_percentiles(scores, [], "score", [1 - good / n], "least", 0.001).first().least
 
 
-def rank_quality(described: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> DataFrame:
-    """Score described documents from 0 to 1 after learning from ``labels`` (doc_id, quality 0 or 1).
+def rank_quality(described: DataFrame, labels: DataFrame) -> DataFrame:
+    """Score described documents from 0 to 1 after learning from all ``labels`` (doc_id, quality 0 or 1).
 
-    About ``fit_rows`` labelled rows at most, chosen by a hash of the id, are fitted.
     Returns ``described`` without its features but with ``score`` and
     ``predicted`` (1 from a score of 0.3 on). Rows without a label, or with a
     null id, are scored like all others.
     """
-    known = labels.filter("quality is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    share = min(1.0, fit_rows / max(1, known.count()))
-    chosen = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
-    sample = described.select("doc_id", "features").join(chosen, "doc_id").toPandas()
-    weights, offset = fit_ranking(np.array(sample["features"].tolist(), np.float32).reshape(len(sample), -1),
-                                  sample["quality"].to_numpy(int) == 1) if len(sample) else (np.zeros(0), 0.0)
-    parts = F.zip_with("features", F.array(*map(F.lit, weights.tolist())).cast("array<double>"), lambda x, w: x * w)
-    raw = F.aggregate(parts, F.lit(offset), lambda total, x: total + F.coalesce(x, F.lit(0.0)))
-    return (described.withColumn("score", 1 / (1 + F.exp(-raw))).drop("features")
+    known = labels.filter("quality is not null").groupBy("doc_id").agg((F.max("quality") == 1).alias("better"))
+    weights, offset = fit_ranking(saved(described.join(known, "doc_id").select("features", "better"), "labelled"))
+    return (described.withColumn("score", 1 / (1 + F.exp(-offset - weighted_sum(weights)))).drop("features")
             .withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int")))
 
 

@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from gridmarket.llm import (bpe, embedding_links, exact_duplicates, language, language_model, license_notices, licenses, mixing,
                             near_duplicates, quality, url_rules)
@@ -134,6 +135,31 @@ def test_quality(spark, nothing):
     assert quality.rank_quality(quality.describe(nothing), labels).count() == 0
 
 
+def test_quality_learns_from_all_pairs(spark):
+    own = np.random.default_rng(3)
+    better = np.arange(400) % 20 > 0
+    features = own.normal(size=(400, 3)) + better[:, None] * [1.5, 0.5, 0]
+    ahead = (features[better][:, None] - features[~better]).reshape(-1, 3)
+    weights = np.zeros(3)
+    for _ in range(20):
+        lost = 1 / (1 + np.exp(ahead @ weights))
+        weights += np.linalg.solve((ahead * (lost * (1 - lost))[:, None]).T @ ahead / len(ahead) + 1e-4 * np.eye(3),
+                                   ahead.T @ lost / len(ahead) - 1e-4 * weights)
+    raw = features @ weights
+    want = 1 / (1 + np.exp(np.quantile(raw, 0.05) - raw - math.log(0.3 / 0.7)))
+    described = spark.createDataFrame([(i, f) for i, f in enumerate(features.tolist())], "doc_id long, features array<float>")
+    labels = spark.createDataFrame([(i, int(b)) for i, b in enumerate(better)], "doc_id long, quality int")
+    got = by_id(quality.rank_quality(described, labels))
+    assert [got[i].score for i in range(400)] == pytest.approx(want.tolist(), abs=0.002)
+
+
+def test_quality_learns_from_every_label(spark):
+    described = spark.range(60_000).select(F.col("id").alias("doc_id"), F.array((F.col("id") == 7).cast("float")).alias("features"))
+    labels = described.select("doc_id", (F.col("doc_id") != 7).cast("int").alias("quality"))
+    got = quality.rank_quality(described, labels).filter("doc_id in (7, 8)").orderBy("doc_id").collect()
+    assert got[0].score < got[1].score
+
+
 def test_base_scores_and_counts(docs, nothing):
     got = by_id(language_model.score_texts(docs, docs.filter("doc_id % 2 = 0"), keep="source"))
     tokens = [[*WORD.findall(re.sub("[A-Z]", lambda c: c[0].lower(), t or "")), None] for t in TEXTS]
