@@ -10,6 +10,7 @@ put in or left out don't hide it either.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,8 +27,11 @@ GRAM, WINDOW = 8, 8
 BAND = 8
 #: Hits may shift against each other by this share of the notice.
 SLACK = 0.5
-#: Notices of more letters are compared between neighbouring hits only.
+#: Notices of more letters are aligned stretch by stretch, from hit to hit.
 LONG = 1000
+NEAR = 64
+#: An alignment beyond the outermost hits ends when its score has fallen by this much.
+GIVE_UP = 64
 LEAST_COVERAGE = 0.5
 _PLAIN = np.zeros(256, np.uint8)
 for _b in range(256):
@@ -83,36 +87,80 @@ def align(notice: np.ndarray, text: np.ndarray, shift: int, band: int = BAND) ->
     return best[1:]
 
 
-def _run(one: np.ndarray, two: np.ndarray) -> int:
-    """Letters that two stretches have in common before they first differ."""
-    n = min(len(one), len(two))
-    differ = np.flatnonzero(one[:n] != two[:n])
-    return int(differ[0]) if len(differ) else n
+def align_stretch(one: np.ndarray, two: np.ndarray, whole: bool = True) -> tuple[int, int, int]:
+    """Score, matched letters and used letters of ``two`` of the best alignment from the start of both stretches.
 
+    It goes to the end of both, or unless ``whole`` as far as it gains.
+    """
+    unit = 1 << 24  # a number holds the score, in these units, and the matched letters
+    skips = unit * np.arange(len(two) + 1)
+    row, best, used = -skips, 0, 0
+    for letter in one:
+        matched = row[:-1] + np.where(two == letter, unit + 1, -unit)
+        row = row - unit
+        np.maximum(row[1:], matched, out=row[1:])
+        row = np.maximum.accumulate(row + skips) - skips
+        if not whole:
+            top = int(row.argmax())
+            if row[top] > best:
+                best, used = int(row[top]), top
+            elif row[top] < best - GIVE_UP * unit:
+                break
+    return (*divmod(int(row[-1]), unit), len(two)) if whole else (*divmod(best, unit), used)
+
+
+def in_order(hits: np.ndarray) -> list[tuple[int, int]]:
+    """The longest run of hits (place in the text, place in the notice) that follow each other in both."""
+    ends, last, before = [], [], []
+    hits = hits[np.lexsort((-hits[:, 1], hits[:, 0]))].tolist()
+    for k, (_, place) in enumerate(hits):
+        n = bisect_left(ends, place)
+        before.append(last[n - 1] if n else -1)
+        ends[n:n + 1], last[n:n + 1] = [place], [k]
+    run, k = [], last[-1]
+    while k >= 0:
+        run.append(tuple(hits[k]))
+        k = before[k]
+    return run[::-1]
 
-def compare_between(notice: np.ndarray, text: np.ndarray, hits: list[tuple[int, int]]) -> tuple[int, int, int]:
-    """Like :func:`align` for a long notice, from the places (in notice and text) of a chain's hits."""
-    place, at = hits[0]
-    before = _run(notice[:place][::-1], text[max(0, at - place):at][::-1])
-    matched, start = before, at - before
-    for next_place, next_at in hits[1:]:
+
+def align_long(notice: np.ndarray, text: np.ndarray, hits: np.ndarray, least: float) -> tuple[int, int, int]:
+    """Like :func:`align` for a long notice: its hits in the text cut both into stretches, and each stretch is aligned.
+
+    What lies further than ``NEAR`` letters from every hit has no long run in common and counts as different. Nothing
+    is aligned if fewer than ``least`` letters lie near a hit.
+    """
+    run = in_order(hits)
+    if np.minimum(np.diff([-NEAR, *(place for _, place in run), len(notice) + NEAR]), 2 * NEAR).sum() < least:
+        return 0, 0, 0
+    top, total, matched, first, best = 0, 0, 0, 0, (0, 0, 0)
+    for k, ((at, place), (next_at, next_place)) in enumerate(zip(run, run[1:])):
         one, two = notice[place:next_place], text[at:next_at]
-        if len(one) == len(two):
-            matched += int((one == two).sum())
+        if len(one) == len(two) and (one == two).all():
+            score = same = len(one)
         else:
-            same = _run(one, two)
-            matched += same + _run(one[same:][::-1], two[same:][::-1])
-        place, at = next_place, next_at
-    after = _run(notice[place:], text[at:at + len(notice) - place])
-    return matched + after, start, at + after
+            far = max(0, len(one) - 2 * NEAR, len(two) - 2 * NEAR)
+            one, two = (np.concatenate([part[:NEAR], part[-NEAR:]]) if len(part) > 2 * NEAR else part for part in (one, two))
+            score, same, _ = align_stretch(*sorted((one, two), key=len))
+            score -= far
+        if total <= 0:
+            total, matched, first = 0, 0, k
+        total, matched = total + score, matched + same
+        if total > top:
+            top, best = total, (matched, first, k + 1)
+    matched, first, last = best
+    (at, place), (end, end_place) = run[first], run[last]
+    _, before, back = align_stretch(notice[:place][::-1], text[max(0, at - 2 * place):at][::-1], False)
+    rest = len(notice) - end_place
+    _, after, on = align_stretch(notice[end_place:], text[end:end + 2 * rest], False)
+    return before + matched + after, at - back, end + on
 
 
 def chains(hits: np.ndarray, lengths: list[int]) -> list[list]:
     """Join hits (text, notice, place in the text, place in the notice; sorted) that follow each other in both.
 
     Each chain has its text and notice, its first and last place in the notice
-    and in the text, its lowest, highest and last shift between the two, and
-    the places of all its hits.
+    and in the text, and its lowest, highest and last shift between the two.
     """
     found, near, current = [], [], None
     for row, notice, at, place in hits.tolist():
@@ -125,9 +173,8 @@ def chains(hits: np.ndarray, lengths: list[int]) -> list[list]:
         if fits:
             chain = min(fits, key=lambda c: abs(shift - c[8]))
             chain[3], chain[5], chain[6], chain[7], chain[8] = place, at, min(chain[6], shift), max(chain[7], shift), shift
-            chain[9].append((place, at))
         else:
-            near.append([row, notice, place, place, at, at, shift, shift, shift, [(place, at)]])
+            near.append([row, notice, place, place, at, at, shift, shift, shift])
             found.append(near[-1])
     return found
 
@@ -169,8 +216,9 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] | None = None,
             posted, at = posts[ranges(first[hits], counts)].reshape(-1, 2), np.repeat(at, counts)
             row = np.searchsorted(cuts, at, "right") - 1
             hits = np.column_stack([row, posted[:, 0], at, posted[:, 1]])
-            matches = []
-            for row, notice, first_place, last_place, _, _, low, high, _, joined in chains(hits[np.lexsort(hits.T[::-1])], lengths):
+            hits = hits[np.lexsort(hits.T[::-1])]
+            matches, aligned = [], {}
+            for row, notice, first_place, last_place, first_at, last_at, low, high, _ in chains(hits, lengths):
                 name, own, told = plain[notice]
                 if last_place - first_place + 3 * GRAM + 2 * WINDOW < least_coverage * len(own):
                     continue
@@ -178,10 +226,16 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] | None = None,
                     matches.append((len(own), 1.0, row, name, low, low + len(own)))
                     continue
                 band = (high - low + 1) // 2 + BAND
-                start, stop = max(int(cuts[row]), low - 2 * BAND), min(int(cuts[row + 1]), high + len(own) + 2 * BAND)
+                around = int(SLACK * len(own)) if len(own) > LONG else 2 * BAND
+                start, stop = max(int(cuts[row]), low - around), min(int(cuts[row + 1]), high + len(own) + around)
                 if told.search(letters[start:stop].tobytes()):
                     if len(own) > LONG:
-                        matched, begin, end = compare_between(own, letters[start:stop], [(p, a - start) for p, a in joined])
+                        done = aligned.setdefault((row, notice), [])
+                        if any(b <= first_at and last_at < e for b, e in done):
+                            continue
+                        near = hits[(hits[:, 0] == row) & (hits[:, 1] == notice) & (hits[:, 2] >= start) & (hits[:, 2] < stop), 2:]
+                        matched, begin, end = align_long(own, letters[start:stop], near - [start, 0], least_coverage * len(own))
+                        done.append((start + begin, start + end) if matched >= least_coverage * len(own) else (start, stop))
                     else:
                         matched, begin, end = align(own, letters[start:stop], (low + high) // 2 - start, band)
                     begin, end = start + max(begin, 0), min(start + end, stop)
