@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+import pathlib
 import re
 from collections import Counter
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gridmarket.llm import (bpe, embedding_links, exact_duplicates, language, language_model, license_notices, licenses, mixing,
                             near_duplicates, quality, url_rules)
+from gridmarket.session import work_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, keep_id string, Score double"
@@ -180,6 +182,23 @@ def test_every_word_is_a_context(spark):
     assert all(got[i].score > got[i + 40].score + 1 for i in range(40))
 
 
+def test_text_scores_leave_only_their_own_table(spark, docs):
+    folder = pathlib.Path(work_dir(spark, "any").removeprefix("file:")).parent
+    before = set(folder.glob("*"))
+    language_model.score_texts(docs, docs.filter("doc_id % 2 = 0"), keep="source").collect()
+    assert [path.name.split("-")[0] for path in set(folder.glob("*")) - before] == ["scores"]
+
+
+def test_rare_words_score_as_frequent_ones(docs, monkeypatch):
+    score = lambda: by_id(language_model.score_texts(docs, docs.filter("doc_id % 2 = 0"), keep="source"))
+    frequent = score()
+    monkeypatch.setattr(language_model, "HEAD_WORDS", 4)
+    monkeypatch.setattr(language_model, "HEAD_PAIRS", 3)
+    for i, row in score().items():
+        assert (row.n_known, row.base_score) == (frequent[i].n_known, pytest.approx(frequent[i].base_score))
+        assert row.score == pytest.approx(frequent[i].score, rel=0.1)
+
+
 def test_license_spans(spark, nothing):
     rows = [(0, "Grüße. Released under the MIT License. End"), (1, "Licensed under the Apache Licence, Version 2.0."), (2, "the water is green"), (3, None)]
     got = by_id(licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")))
