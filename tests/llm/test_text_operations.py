@@ -199,6 +199,17 @@ def test_rare_words_score_as_frequent_ones(docs, monkeypatch):
         assert row.score == pytest.approx(frequent[i].score, rel=0.1)
 
 
+def test_scores_do_not_depend_on_the_number_of_parts(docs, monkeypatch):
+    score = lambda: by_id(language_model.score_texts(docs, docs.filter("doc_id % 2 = 0"), keep="source"))
+    monkeypatch.setattr(language_model, "HEAD_WORDS", 12)
+    monkeypatch.setattr(language_model, "HEAD_PAIRS", 3)
+    whole = score()
+    monkeypatch.setattr(language_model, "PART_BYTES", 500)
+    for i, row in score().items():
+        assert (row.n_known, row.base_score) == (whole[i].n_known, pytest.approx(whole[i].base_score))
+        assert row.score == pytest.approx(whole[i].score, rel=0.1)
+
+
 def test_license_spans(spark, nothing):
     rows = [(0, "Grüße. Released under the MIT License. End"), (1, "Licensed under the Apache Licence, Version 2.0."), (2, "the water is green"), (3, None)]
     got = by_id(licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")))
